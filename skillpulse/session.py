@@ -86,3 +86,18 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is not installed on them.
+
+    Adds the package's parent folder to the worker ``PYTHONPATH`` of
+    functions created from now on.  On a cluster, install the package on the
+    executors or ship it with ``--py-files``; this only helps where driver
+    and workers share a file system, as in local mode.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(paths + [root])
