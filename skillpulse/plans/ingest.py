@@ -71,3 +71,25 @@ def stream_latest_postings(spark: SparkSession, folder: str) -> DataFrame:
     return current.read_current(spark, f"{run}/current").select(
         "vacancy_id", "salary", "city", "employer", "publish_date", "fetched_at", "n_fetches"
     )
+
+
+# Reference SQL (DuckDB) for the checked read and the current-posting table.
+READ_VACANCIES_SQL = """
+SELECT vacancy_id, nullif(title, '') AS title, nullif(salary, '') AS salary, nullif(city, '') AS city,
+       nullif(employer, '') AS employer, nullif(publish_date, '') AS publish_date,
+       nullif(requirements, '') AS requirements, nullif(responsibilities, '') AS responsibilities,
+       nullif(schedule, '') AS schedule, nullif(experience, '') AS experience,
+       nullif(employment, '') AS employment, nullif(url, '') AS url, nullif(job_category, '') AS job_category,
+       fetched_at
+FROM postings
+"""
+
+LATEST_POSTINGS_SQL = """
+SELECT vacancy_id, title, salary, city, employer, publish_date, requirements, responsibilities, schedule,
+       experience, employment, url, job_category, fetched_at, n_fetches
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY vacancy_id) AS n_fetches,
+         row_number() OVER (PARTITION BY vacancy_id ORDER BY fetched_at DESC) AS rn
+  FROM postings WHERE vacancy_id IS NOT NULL)
+WHERE rn = 1
+"""

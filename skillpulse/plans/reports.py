@@ -61,3 +61,67 @@ def salary_zscore(spark: SparkSession, folder: str) -> DataFrame:
 def classify_title(spark: SparkSession, folder: str) -> DataFrame:
     rules = tables.title_rules(tables.read_table(spark, folder, "title_rules"))
     return reports.classify_titles(tables.read_table(spark, folder, "postings"), rules)
+
+
+# Reference SQL (DuckDB, tables registered under their names) stating the
+# results of the report jobs above; the test suite compares both.
+_PARSED_SALARY = ("list_avg(list_transform(regexp_extract_all(coalesce(salary, ''), '[0-9]+'), "
+                  "lambda x: CAST(x AS DOUBLE)))")
+
+MISSING_STATS_SQL = """
+WITH n AS (SELECT count(*) AS total FROM postings),
+m AS (
+  UNPIVOT (SELECT
+      count(*) - count(vacancy_id) AS vacancy_id, count(*) - count(title) AS title,
+      count(*) - count(salary) AS salary, count(*) - count(city) AS city,
+      count(*) - count(employer) AS employer, count(*) - count(publish_date) AS publish_date,
+      count(*) - count(requirements) AS requirements, count(*) - count(responsibilities) AS responsibilities,
+      count(*) - count(schedule) AS schedule, count(*) - count(experience) AS experience,
+      count(*) - count(employment) AS employment, count(*) - count(url) AS url,
+      count(*) - count(job_category) AS job_category, count(*) - count(fetched_at) AS fetched_at
+    FROM postings)
+  ON COLUMNS(*) INTO NAME column_name VALUE missing)
+SELECT column_name, CAST(missing AS BIGINT) AS missing, round(100.0 * missing / total, 2) AS pct FROM m, n
+"""
+
+CITY_STATS_SQL = f"""
+SELECT trim(city) AS city, count(*) AS vacancies, avg({_PARSED_SALARY}) AS avg_salary
+FROM postings WHERE city IS NOT NULL
+GROUP BY 1 ORDER BY vacancies DESC, city LIMIT 8
+"""
+
+CITY_SALARY_SQL = f"""
+WITH s AS (SELECT trim(city) AS city, {_PARSED_SALARY} AS sal FROM postings)
+SELECT city, avg(sal) AS avg_salary, count(*) AS n FROM s
+WHERE sal > 50000 AND city IS NOT NULL GROUP BY city HAVING count(*) >= 5
+ORDER BY avg_salary DESC, city LIMIT 10
+"""
+
+CITY_MAP_POINTS_SQL = """
+WITH c AS (SELECT trim(city) AS city, count(*) AS vacancies FROM postings WHERE city IS NOT NULL GROUP BY 1),
+m AS (SELECT c.city, c.vacancies, g.lat, g.lon FROM c JOIN city_geo g ON g.city = c.city)
+SELECT city, vacancies, lat, lon,
+       round(100.0 * vacancies / sum(vacancies) OVER (), 1) AS pct,
+       10 + 55.0 * vacancies / max(vacancies) OVER () AS bubble_size
+FROM m
+"""
+
+CLASSIFY_TITLE_SQL = """
+SELECT p.vacancy_id, p.title,
+       coalesce((SELECT r.category FROM title_rules r
+                 WHERE p.title IS NOT NULL AND contains(lower(p.title), r.keyword)
+                 ORDER BY r.rule_rank LIMIT 1), 'Other') AS category
+FROM postings p
+"""
+
+CATEGORY_SHARES_SQL = """
+WITH v AS (
+  SELECT 'city' AS dimension, trim(city) AS value FROM postings
+  UNION ALL SELECT 'experience', CASE experience WHEN 'Нет опыта' THEN 'No experience'
+      WHEN 'От 1 года до 3 лет' THEN '1-3 years' WHEN 'От 3 до 6 лет' THEN '3-6 years'
+      WHEN 'Более 6 лет' THEN '6+ years' ELSE 'Unknown' END FROM postings
+  UNION ALL SELECT 'schedule', schedule FROM postings
+  UNION ALL SELECT 'employment', employment FROM postings),
+c AS (SELECT dimension, value, count(*) AS vacancies FROM v WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT dimension, value, vacancies, 100.0 * vacancies / sum(vacancies) OVER (PARTITION BY dimension) AS pct FROM c
+"""
