@@ -229,7 +229,7 @@ def stratified_cv(spark: SparkSession, folder: str, folds: int = 5, names=models
             model = models.classifier(name, fit_rows.count()).fit(fit_rows)
             s, _ = models.class_scores(model, val_rows, labels, "job_category")
             scores.append(s["f1_weighted"])
-            rows.append({"model": name, "fold": k, "f1_weighted": s["f1_weighted"], "f1_std": None})
+            rows.append({"model": name, "fold": k + 1, "f1_weighted": s["f1_weighted"], "f1_std": None})
         mean = sum(scores) / len(scores)
         std = (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5
         rows.append({"model": name, "fold": -1, "f1_weighted": mean, "f1_std": std})

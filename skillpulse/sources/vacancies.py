@@ -51,8 +51,10 @@ def read_vacancies(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
             .option("encoding", "UTF-8").csv(path)
         )
-        header = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns
-        header = [h.lstrip("﻿") for h in header]
+        # The header holds both 'job' and 'Job', which a case-insensitive
+        # header read would rename, so read the first line as data.
+        first = spark.read.option("header", False).option("multiLine", True).option("escape", '"').csv(path).first()
+        header = [(h or "").lstrip("﻿") for h in (first or [])]
         expected = ["index", "title", "salary", "city", "job", "publish_date", "requirements", "responsibilities",
                     "schedule", "experience", "employment", "url", "Job"]
         if header != expected and header != [f.name for f in RAW_SCHEMA.fields]:
