@@ -80,5 +80,7 @@ def write_vacancies_csv(df: DataFrame, path: str) -> str:
         "publish_date", "requirements", "responsibilities", "schedule", "experience", "employment", "url",
         F.col("job_category").alias("Job"),
     )
-    renamed.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    # The CSV writer trims cells by default; white space only is a value here.
+    (renamed.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
