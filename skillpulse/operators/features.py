@@ -69,16 +69,20 @@ def tfidf_vocabulary(docs: DataFrame, text_column: str = "clean_text", max_featu
                      min_df: int = 3, max_df: float = 0.95) -> tuple[list[tuple[str, float]], int]:
     """Fit the vocabulary: (term, idf) of the ``max_features`` most frequent kept terms, and n.
 
-    Document and corpus frequencies are partial aggregates over exploded
-    terms; only the chosen terms reach the driver.
+    Document and corpus frequencies come from one partial aggregate over
+    the exploded terms: each row's terms are sorted and the first of every
+    run of equal terms counts towards the document frequency, so the text
+    is tokenized once and the terms are shuffled once.  Only the chosen
+    terms reach the driver.
     """
-    termed = with_terms(docs.select(text_column), text_column, "t").select("t")
+    termed = with_terms(docs.select(text_column), text_column, "t").select(F.array_sort("t").alias("t"))
     n = docs.select(text_column).count()
-    df_counts = termed.select(F.explode(F.array_distinct("t")).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("df")
+    marked = F.transform("t", lambda x, i: F.struct(
+        x.alias("term"), ((i == 0) | (F.col("t")[i - 1] != x)).cast("long").alias("first")))
+    counts = termed.select(F.explode(marked).alias("e")).groupBy(F.col("e.term").alias("term")).agg(
+        F.sum("e.first").alias("df"), F.count(F.lit(1)).alias("tf")
     )
-    tf_counts = termed.select(F.explode("t").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("tf"))
-    kept = df_counts.where((F.col("df") >= min_df) & (F.col("df") <= max_df * n)).join(tf_counts, "term")
+    kept = counts.where((F.col("df") >= min_df) & (F.col("df") <= max_df * n))
     top = kept.orderBy(F.desc("tf"), F.asc("term")).limit(max_features).collect()
     vocab = sorted(
         (r["term"], math.log((1 + n) / (1 + r["df"])) + 1.0) for r in top
