@@ -344,9 +344,12 @@ def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
         for k in range(n_folds):
             pool = folded.where(F.col("fold") != k)
             val = folded.where(F.col("fold") == k)
-            # Nested subsets: rows whose hash rank falls below a growing cut.
-            ordered = pool.withColumn("__q", F.percent_rank().over(
-                __import__("pyspark.sql").sql.Window.partitionBy("fold").orderBy("__u")))
+            # Nested subsets: rows whose seeded rank within their fold falls
+            # below a growing cut.  The rank is bucketed by hash, so no fold
+            # is sorted in one task; it is stored once for all sizes.
+            ordered = feat.seeded_rank(pool, "fold", 42, key_columns=[key]).withColumn(
+                "__q", F.when(F.col("__m") > 1, (F.col("__rank") - 1) / (F.col("__m") - 1)).otherwise(F.lit(0.0))
+            ).drop("__rank", "__m", "__cls").checkpoint()
             for frac in sizes:
                 sub = ordered.where(F.col("__q") <= frac)
                 model = fit_of(sub)

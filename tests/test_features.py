@@ -72,3 +72,17 @@ def test_experience_levels(spark):
     df = spark.createDataFrame([("Unknown",), ("6+ years",), ("No experience",)], "experience_clean string")
     rows = [tuple(r) for r in feat.experience_features(df).select("experience_level", "is_junior", "is_senior").collect()]
     assert rows == [(-1, 1, 0), (3, 0, 1), (0, 1, 0)]
+
+
+def test_seeded_rank_equals_window_rank_by_seeded_hash(spark):
+    from pyspark.sql import Window
+
+    df = spark.createDataFrame([(f"k{i}", i % 3) for i in range(300)], "row_key string, fold int")
+    ranked = feat.seeded_rank(df, "fold", 42, key_columns=["row_key"], bucket_bits=3)
+    got = {r["row_key"]: (r["__rank"], r["__m"]) for r in ranked.collect()}
+    h = df.withColumn("__u", F.xxhash64(F.lit(42), F.col("row_key")))
+    ref = h.withColumns({
+        "r": F.row_number().over(Window.partitionBy("fold").orderBy("__u")),
+        "m": F.count(F.lit(1)).over(Window.partitionBy("fold")),
+    })
+    assert got == {r["row_key"]: (r["r"], r["m"]) for r in ref.collect()}
