@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -381,8 +383,6 @@ def svm_classifier(spark: SparkSession, folder: str, n_components: int = 200, ga
     The Fourier map (Rahimi and Recht 2007) runs as an Arrow-batched pandas
     function; the SVMs train in MLlib.
     """
-    import numpy as np
-    import pandas as pd
     from pyspark.ml.functions import vector_to_array
 
     from ..session import ship_package
