@@ -53,7 +53,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """64-bit hash of every byte run ``data[start:end]``; runs are in order and don't overlap."""
+    """64-bit hash of every byte run ``data[start:end]``; ``ends`` may have several rows."""
     size = PIECE_BYTES
     while size < len(data):
         size *= 2  # few sizes, so the tables of powers are reused
@@ -78,10 +78,14 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray):
         low = high
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, fold_case: bool = True):
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, fold_case: bool = True, heads: tuple[int, ...] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of every text, in order, and the number of words of each text.
 
-    Words are runs of bytes that are not ``separators``; they end with their text.
+    Words are runs of bytes that are not ``separators``; they end with their
+    text.  With ``heads``, the hashes get a row for whole words and one for the
+    first so many bytes of each word.
     """
     symbols = byte_symbols(fold_case)
     hashes, starts_all = [], []
@@ -96,8 +100,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
         stops = inside[:-1] & ~inside[1:]
         stops[cuts] = inside[cuts]  # inside[] is shifted by one, so this is the byte before the cut
         ends = np.flatnonzero(stops)
+        if heads:
+            ends = np.stack([ends, *[np.minimum(ends, starts + n) for n in heads]])
         hashes.append(run_hashes(data[low:high], starts, ends, symbols))
         starts_all.append(starts + low)
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
-    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts_all), offsets))
+        return np.zeros((len(heads) + 1, 0) if heads else 0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
+    return np.concatenate(hashes, axis=-1), np.diff(np.searchsorted(np.concatenate(starts_all), offsets))
