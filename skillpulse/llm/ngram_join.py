@@ -31,6 +31,7 @@ from ..session import new_run_dir
 from ..sources.tables import read_table
 from ..sources.writer import write_and_reload
 from .components import connected_components
+from .id_filter import anti_join, semi_join
 from .text_hash import mix, text_bytes, word_hashes
 
 NGRAM_WORDS = 5
@@ -186,6 +187,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _prefixes(sets: DataFrame) -> DataFrame:
     """The rarest n-grams of every class, enough of them that linked classes share one.
 
+    Returns node, n, gram, own (n-grams that no other class has) and ahead (those
+    shared with others from this one on, in ascending order of frequency).
+
     N-grams that no other class has can't be shared, but count towards the
     number; a class made of too many drops out.
     """
@@ -198,7 +202,9 @@ def _prefixes(sets: DataFrame) -> DataFrame:
         .withColumn("spare", F.col("n_common") - least_overlap(F.col("n")) + 1)
         .where("spare > 0")
     )
-    return kept.select("node", "n", "n_common", F.explode(F.slice("common", F.lit(1), F.col("spare").cast("int"))["gram"]).alias("gram"))
+    return kept.select(
+        "node", "n", "n_common", F.posexplode(F.slice("common", F.lit(1), F.col("spare").cast("int"))["gram"]).alias("place", "gram")
+    ).select("node", "n", "gram", (F.col("n") - F.col("n_common")).alias("own"), (F.col("n_common") - F.col("place")).alias("ahead"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -218,10 +224,15 @@ def _side(cells: DataFrame, name: str) -> DataFrame:
 
 
 def _pairs(cells: DataFrame) -> DataFrame:
-    """Distinct pairs that their sizes and common n-grams allow to link, from columns a_* and b_*."""
+    """Distinct pairs that may link, from columns a_* and b_*.
+
+    A pair is sure to meet at the first n-gram that both have.  All that they
+    share is ahead of it on either side, so a pair with less ahead than it
+    needs doesn't link or has met before.
+    """
     needed = _pair_overlap(F.col("a_n"), F.col("b_n"))
     return (
-        cells.where(F.least("a_n_common", "b_n_common") >= needed)
+        cells.where(F.least("a_ahead", "b_ahead") >= needed)
         .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"), needed.alias("needed"))
         .where("a < b").distinct()
     )
@@ -243,8 +254,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     run_dir = new_run_dir(docs.sparkSession, "ngram-join")
     store = lambda df, name: write_and_reload(df, "ngram-join", name, run_dir)
     members, hopeful = _screen(docs, run_dir)
-    chosen = hopeful.select(F.col("doc_id").alias("chosen_id")).distinct()
-    texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
+    texts = semi_join(docs.select("doc_id", "text"), hopeful.select("doc_id"))
     classes = hopeful.select(F.col("key_a").alias("node"), "key_b")
     sets = texts.select("text").mapInArrow(_sets, SET_SCHEMA).join(classes, ["node", "key_b"], "left_semi")
     sets = store(sets.dropDuplicates(["node", "fragment"]), "sets")
@@ -252,18 +262,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     # The most typical class of a cell is the one with the fewest n-grams of its own.
     typical = cells.groupBy("gram").agg(
-        F.min(F.struct((F.col("n") - F.col("n_common")).alias("own"), "node", "n", "n_common")).alias("typical"),
-        F.count(F.lit(1)).alias("size"),
-    ).where("size > 1").select("gram", "typical.node", "typical.n", "typical.n_common")
+        F.min(F.struct("own", "node", "n", "ahead")).alias("typical"), F.count(F.lit(1)).alias("size"),
+    ).where("size > 1").select("gram", "typical.*")
     first_links = store(_linked(_pairs(_side(typical, "a").join(_side(cells, "b"), "gram")), sets), "first-links")
 
     # What is still apart in a cell is compared with all others there; the cell's largest part isn't compared with itself.
     parts = connected_components(first_links).withColumnRenamed("id", "node")
     placed = store(cells.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
-    largest = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("gram").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("n_parts")
+    largest = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("size"), F.min("n").alias("least_n")).groupBy("gram").agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("n_parts"), F.min("least_n").alias("least_n")
     ).where("n_parts > 1")
-    mixed = placed.join(largest, "gram")
+    # A class with too little ahead even for the cell's smallest set has no partner here.
+    mixed = placed.join(largest, "gram").where(F.col("ahead") >= _pair_overlap(F.col("n"), F.col("least_n")))
     apart = _side(mixed.where("component <> largest"), "a").join(_side(mixed, "b"), "gram").where("a_component <> b_component")
     more_links = _linked(_pairs(apart), sets)
 
@@ -283,9 +293,8 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     ``docs`` needs a unique doc_id; rows with a null id stay.  All columns are
     returned unchanged.
     """
-    extra = similar_groups(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("extra_id"))
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(extra, F.col("doc.doc_id") == F.col("extra_id"), "left_anti").select("doc.*")
+    extra = similar_groups(docs).where("component_id <> doc_id").select("doc_id")
+    return anti_join(docs, write_and_reload(extra, "ngram-join", "extra"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
