@@ -8,6 +8,8 @@ and joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def words_of(text: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Every distinct window of the benchmark items: its hash, its words, and the items that hold it.
+    """Every distinct window of the benchmark items with the items that hold it.
 
     An item with fewer words than ``window`` is one window of all its words;
     one without words has none.  Rows with equal item ids count as one item.
@@ -38,63 +40,69 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
         .select("item", F.explode(F.transform(starts, lambda i: F.slice("words", i, window))).alias("window_words"))
         .groupBy("window_words")
         .agg(F.collect_set("item").alias("items"))
-        .select(F.xxhash64("window_words").alias("window_hash"), "window_words", "items")
     )
 
 
-def _window_hashes(words: Column, length: int) -> Column:
-    """Start (from 1), length and hash of every run of ``length`` words."""
-    starts = F.sequence(F.lit(1), F.size(words) - length + 1)
-    hashes = F.transform(
-        starts,
-        lambda i: F.struct(i.alias("start"), F.lit(length).alias("length"), F.xxhash64(F.slice(words, i, length)).alias("window_hash")),
+def _window_hash(codes: Column, start: Column, length: int) -> Column:
+    """Hash of ``length`` consecutive word hashes from a 0-based start."""
+    return F.xxhash64(*[F.get(codes, start + k) for k in range(length)])
+
+
+def _codes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _hits(codes: DataFrame, windows: DataFrame, length: int, small: bool) -> DataFrame:
+    """Places (0-based) where a window of ``length`` words may occur in a document."""
+    starts = F.sequence(F.lit(0), F.size("codes") - length)
+    hashes = F.when(F.size("codes") >= length, F.transform(starts, lambda i: _window_hash(F.col("codes"), i, length)))
+    # Only numbers are exploded; the words stay with their document.  The outer form is needed for speed: from
+    # the plain one the optimizer derives a filter that hashes all words of a text again for each window.
+    scanned = codes.select("doc_id", "text_hash", F.posexplode_outer(hashes).alias("start", "window_hash"))
+    wanted = windows.where(F.size("window_words") == length).withColumn("codes", _codes(F.col("window_words"))).select(
+        _window_hash(F.col("codes"), F.lit(0), length).alias("window_hash"), "window_words", "items"
     )
-    return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<struct<start:int,length:int,window_hash:bigint>>"))
+    return scanned.join(F.broadcast(wanted) if small else wanted, "window_hash").select("doc_id", "text_hash", "start", "window_words", "items")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Documents that hold benchmark windows, one row for each distinct (doc_id, text).
+    """Places where benchmark windows may occur, by hash: one row for each distinct (doc_id, text) with any.
 
-    Returns doc_id, text_hash, hit_words (0-based positions of the words
-    inside any occurrence, sorted) and items (ids, sorted as strings).
+    Returns doc_id, text_hash and places, an array of start, window_words and items.
     """
     windows = benchmark_windows(benchmark, window)
     # The benchmark is a set of test items, not corpus data; its size is still checked before it is broadcast.
     n_windows, lengths = windows.agg(F.count(F.lit(1)), F.sort_array(F.collect_set(F.size("window_words")))).first()
-    if n_windows <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
-    # Nearly all windows have the full length; each shorter item adds its own length to the scan.
-    hashes = F.flatten(F.array(*[_window_hashes(F.col("words"), length) for length in lengths or [window]]))
-    hits = (
-        words.select("doc_id", "text_hash", "words", F.inline(hashes))
-        .join(windows, "window_hash")
-        .where(F.slice("words", F.col("start"), F.col("length")) == F.col("window_words"))
-    )
-    # Positions are distinct within a document, so a group is never larger than its text.
-    return (
-        hits.groupBy("doc_id", "text_hash")
-        .agg(
-            F.collect_set(F.struct("start", "length")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-        )
-        .select(
-            "doc_id", "text_hash", "items",
-            F.array_sort(F.array_distinct(F.flatten(F.transform(
-                "spans", lambda s: F.sequence(s["start"] - 1, s["start"] + s["length"] - 2)
-            )))).alias("hit_words"),
-        )
-    )
+    codes = words.select("doc_id", "text_hash", _codes(F.col("words")).alias("codes"))
+    # Nearly all windows have the full length; each length of shorter items is one more scan.
+    hits = reduce(DataFrame.union, [_hits(codes, windows, length, n_windows <= BROADCAST_WINDOWS) for length in lengths or [window]])
+    # A group is never larger than its text.
+    return hits.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "window_words", "items")).alias("places"))
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Every input row as a struct ``doc`` with its ``hit_words`` and ``items`` (null where it is clean)."""
+    """Every input row as a struct ``doc`` with its ``words``, the hit ones among them and the benchmark items found.
+
+    ``hit_words`` are the sorted 0-based positions of words inside any occurrence
+    of a window, ``items`` the ids sorted as strings; both are empty where the
+    text is clean.
+    """
     found = find_passages(docs, benchmark, window).select(
-        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "hit_words", "items"
+        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "places"
     )
-    rows = docs.select(F.struct("*").alias("doc"))
     same = F.col("doc.doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("doc.text") == F.col("found_hash"))
-    return rows.join(found, same, "left").select("doc", "hit_words", "items")
+    joined = docs.select(F.struct("*").alias("doc")).join(found, same, "left")
+    # The words themselves confirm what their hashes have found.
+    confirmed = F.filter(
+        F.coalesce("places", F.array()), lambda p: F.slice("words", p["start"] + 1, F.size(p["window_words"])) == p["window_words"]
+    )
+    span = lambda p: F.sequence(p["start"], p["start"] + F.size(p["window_words"]) - 1)
+    distinct = lambda arrays: F.array_sort(F.array_distinct(F.flatten(arrays)))
+    return (
+        joined.withColumn("words", words_of(F.col("doc.text"))).withColumn("hits", confirmed)
+        .select("doc", "words", distinct(F.transform("hits", span)).alias("hit_words"), distinct(F.col("hits.items")).alias("items"))
+    )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "documents", window: int = WINDOW_WORDS) -> DataFrame:
@@ -111,30 +119,23 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
         raise ValueError("remove must be 'documents' or 'spans'")
     marked = mark_contamination(docs, benchmark, window)
     if remove == "documents":
-        return marked.where(F.col("hit_words").isNull()).select("doc.*")
+        return marked.where(F.size("hit_words") == 0).select("doc.*")
     separator = WORD.replace("[^", "[")[:-1]
     pieces = F.regexp_extract_all(F.col("doc.text"), F.lit(f"{separator}*+{WORD}"), F.lit(0))
     tail = F.regexp_extract(F.col("doc.text"), f"{separator}*$", 0)
     hit = F.map_from_arrays("hit_words", "hit_words")
     rest = F.filter(pieces, lambda piece, i: ~F.map_contains_key(hit, i))
-    text = F.when(F.col("hit_words").isNull(), F.col("doc.text")).otherwise(F.concat(F.array_join(rest, ""), tail))
+    text = F.when(F.size("hit_words") == 0, F.col("doc.text")).otherwise(F.concat(F.array_join(rest, ""), tail))
     return marked.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Words, hit words and benchmark items found in every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    benchmark = read_table(spark, folder, "benchmark")
-    found = find_passages(docs, benchmark).select(
-        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.size("hit_words").alias("n_hit"), "items"
-    )
-    counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
-    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    items = F.coalesce("items", F.array().cast("array<string>"))
-    return counted.join(found, same, "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    return mark_contamination(docs, read_table(spark, folder, "benchmark")).select(
+        "doc.doc_id", F.size("words").cast("long").alias("n_words"), F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
     )
 
 
