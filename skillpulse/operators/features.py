@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ EXPERIENCE_LEVELS = {"No experience": 0, "1-3 years": 1, "3-6 years": 2, "6+ yea
 LABEL_COLUMNS = ["experience_clean", "city_clean", "employment", "schedule"]
 ONE_HOT_COLUMNS = ["experience_clean", "schedule"]
 SCALE_COLUMNS = ["salary_numeric", "text_length", "word_count"]
-MAX_CATEGORIES = 10_000
 TOKEN = r"(?U)\b\w\w+\b"
 
 
@@ -163,18 +163,14 @@ def label_encode(clean: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> Da
 
 def one_hot(clean: DataFrame, columns: Sequence[str] = ONE_HOT_COLUMNS) -> DataFrame:
     """Long form (vacancy_id, column_name, value, flag) over every distinct non-null value."""
-    entries = []
+    parts = []
     for c in columns:
-        rows = clean.where(F.col(c).isNotNull()).select(c).distinct().limit(MAX_CATEGORIES + 1).collect()
-        if len(rows) > MAX_CATEGORIES:
-            raise ValueError(f"{c} has more than {MAX_CATEGORIES} values")
-        for r in sorted(rows, key=lambda r: r[0]):
-            v = r[0]
-            entries.append(F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("value"),
-                                    F.col(c).eqNullSafe(F.lit(v)).cast("int").alias("flag")))
-    if not entries:
-        return clean.sparkSession.createDataFrame([], "vacancy_id long, column_name string, value string, flag int")
-    return clean.select("vacancy_id", F.explode(F.array(*entries)).alias("e")).select("vacancy_id", "e.*")
+        values = clean.select(F.col(c).alias("value")).where(F.col("value").isNotNull()).distinct()
+        # The result has a row for each vacancy and value, so this product is its size.
+        parts.append(clean.select("vacancy_id", F.col(c).alias("own")).crossJoin(values).select(
+            "vacancy_id", F.lit(c).alias("column_name"), "value", F.col("own").eqNullSafe(F.col("value")).cast("int").alias("flag")
+        ))
+    return reduce(DataFrame.union, parts)
 
 
 def scale_numeric(clean: DataFrame, columns: Sequence[str] = SCALE_COLUMNS, method: str = "standard",

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 10_000
-
 
 def regression_metrics(df: DataFrame, group: str = "model", label: str = "label",
                        prediction: str = "prediction") -> DataFrame:
@@ -38,21 +36,12 @@ def _pairs(df: DataFrame, label: str, prediction: str) -> DataFrame:
         .where(F.col("actual").isNotNull() & F.col("predicted").isNotNull())
 
 
-def class_list(pairs: DataFrame) -> list[str]:
-    rows = pairs.select(F.col("actual").alias("c")).union(pairs.select(F.col("predicted").alias("c"))).distinct() \
-        .limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return sorted(r["c"] for r in rows)
-
-
 def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Count per (actual, predicted) over every pair of classes seen, zero-filled."""
     pairs = _pairs(df, label, prediction)
     counts = pairs.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("count"))
-    classes = class_list(pairs)
-    grid = df.sparkSession.createDataFrame([(a, b) for a in classes for b in classes],
-                                           "actual string, predicted string")
+    classes = pairs.select(F.col("actual").alias("class_name")).union(pairs.select("predicted")).distinct()
+    grid = classes.withColumnRenamed("class_name", "actual").crossJoin(classes.withColumnRenamed("class_name", "predicted"))
     return grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count")
     )

@@ -87,10 +87,15 @@ def fit_regressors(train: DataFrame, test: DataFrame, names: Sequence[str] = REG
 
 
 def index_labels(df: DataFrame, label: str, output: str = "label_index"):
-    """Fit a label indexer (alphabetical) and return (indexed frame, indexer model)."""
-    indexer = StringIndexer(inputCol=label, outputCol=output, stringOrderType="alphabetAsc", handleInvalid="keep")
-    model = indexer.fit(df)
-    return model.transform(df), model
+    """Index labels alphabetically and return (indexed frame, indexer model).
+
+    Rows without a label stay, with a null index; they add no class.
+    """
+    labeled = df.where(F.col(label).isNotNull() & (F.col(label) != ""))
+    model = StringIndexer(inputCol=label, outputCol=output, stringOrderType="alphabetAsc").fit(labeled)
+    place = F.array_position(F.array(*[F.lit(x) for x in model.labels]), F.col(label))
+    classes = model.transform(labeled).schema[output].metadata
+    return df.withColumn(output, F.when(place > 0, place - 1).cast("double").alias(output, metadata=classes)), model
 
 
 def with_class_names(pred: DataFrame, labels: Sequence[str], index_col: str = "prediction",

@@ -88,7 +88,8 @@ def skill_trends(spark: SparkSession, folder: str) -> DataFrame:
     df = demand_ops.skill_trends(inputs.levels(spark, folder)).select(
         "skill", "total_vacancies", "avg_weekly_vacancies", "avg_salary", "high_demand_weeks"
     )
-    return write_and_reload(df, "skill_trends", "skill_trends")
+    # Files keep no order between them, so the stored report is sorted again.
+    return write_and_reload(df, "skill_trends", "skill_trends").orderBy(F.desc("total_vacancies"), "skill")
 
 
 def skill_profiles(spark: SparkSession, folder: str) -> DataFrame:

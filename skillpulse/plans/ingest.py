@@ -39,34 +39,39 @@ def latest_postings(spark: SparkSession, folder: str) -> DataFrame:
     return current.merge_latest(spark, table, tables.read_table(spark, folder, "postings"))
 
 
-def _schema(spark: SparkSession, folder: str, name: str):
-    return tables.read_table(spark, folder, name).schema
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One input table as a stream of its files, whether it is a folder of part files or a single file."""
+    table = tables.read_table(spark, folder, name)
+    path = tables.table_path(folder, name)
+    single = [f.rsplit("/", 1)[-1] for f in table.inputFiles()] == [path.rsplit("/", 1)[-1]]
+    place, pattern = (folder, f"{name}.parquet") if single else (path, "*.parquet")
+    return stream_jobs.read_landing(spark, place, pattern, table.schema, max_files_per_trigger)
 
 
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_landing")
-    pages = stream_jobs.read_landing(spark, folder, "search_hits.parquet", _schema(spark, folder, "search_hits"))
+    pages = stream_table(spark, folder, "search_hits")
     stream_jobs.stream_landing(pages, _rules(spark, folder), f"{run}/raw_vacancies", f"{run}/_checkpoint")
     return spark.read.parquet(f"{run}/raw_vacancies")
 
 
 def stream_skill_mentions(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_skill_mentions")
-    postings = stream_jobs.read_landing(spark, folder, "postings.parquet", _schema(spark, folder, "postings"))
+    postings = stream_table(spark, folder, "postings")
     stream_jobs.stream_skill_mentions(postings, inputs.terms(spark, folder), f"{run}/mentions", f"{run}/_checkpoint")
     return spark.read.parquet(f"{run}/mentions")
 
 
 def stream_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_weekly_counts")
-    postings = stream_jobs.read_landing(spark, folder, "postings.parquet", _schema(spark, folder, "postings"))
+    postings = stream_table(spark, folder, "postings")
     stream_jobs.stream_weekly_counts(postings, inputs.terms(spark, folder), f"{run}/weekly", f"{run}/_checkpoint")
     return current.read_current(spark, f"{run}/weekly")
 
 
 def stream_latest_postings(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_latest_postings")
-    postings = stream_jobs.read_landing(spark, folder, "postings.parquet", _schema(spark, folder, "postings"))
+    postings = stream_table(spark, folder, "postings")
     stream_jobs.stream_latest_postings(postings, f"{run}/current", f"{run}/_checkpoint")
     return current.read_current(spark, f"{run}/current").select(
         "vacancy_id", "salary", "city", "employer", "publish_date", "fetched_at", "n_fetches"

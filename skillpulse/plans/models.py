@@ -208,9 +208,9 @@ def profession_classifier(spark: SparkSession, folder: str, names=models.CLASSIF
 
 
 def score_vacancies(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the logistic profession model, save it, and score every vacancy row."""
-    table, names, labels = vacancy_table(spark, folder)
-    train, _ = _split(table)
+    """Fit the logistic profession model on labeled rows, save it, and score every vacancy row."""
+    table, names, labels = vacancy_table(spark, folder, labeled_only=False)
+    train, _ = _split(table.where(F.col("label_index").isNotNull()))
     model = models.classifier("logistic", train.count()).fit(train)
     run = new_run_dir(spark, "score_vacancies")
     model.write().save(f"{run}/profession_model")
@@ -218,11 +218,15 @@ def score_vacancies(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("vacancy_id", F.col("prediction_name").alias("prediction"), "probabilities")
 
 
-def stratified_cv(spark: SparkSession, folder: str, folds: int = 5, names=models.CLASSIFIERS) -> DataFrame:
-    """Five stratified folds of the training rows; weighted F1 per fold plus mean and deviation."""
+def stratified_cv(spark: SparkSession, folder: str, folds: int = 5, names=("logistic",)) -> DataFrame:
+    """Stratified folds of all labeled vacancies; weighted F1 per fold plus mean and deviation."""
     table, _, labels = vacancy_table(spark, folder)
-    train, _ = _split(table)
-    folded = feat.stratified_folds(train, "job_category", folds, 42, key_columns=["row_key"]).checkpoint()
+    return cross_validate(spark, table, labels, folds, names)
+
+
+def cross_validate(spark: SparkSession, table: DataFrame, labels: list[str], folds: int, names) -> DataFrame:
+    """Fit each named classifier on every fold's complement and score it on the fold."""
+    folded = feat.stratified_folds(table, "job_category", folds, 42, key_columns=["row_key"]).checkpoint()
     rows = []
     for name in names:
         scores = []
@@ -243,7 +247,7 @@ def compare_classifiers(spark: SparkSession, folder: str, names=models.CLASSIFIE
     train, test = _split(table)
     fits = models.fit_classifiers(train, test, labels, "job_category", names)
     cv = {r["model"]: (r["f1_weighted"], r["f1_std"]) for r in
-          stratified_cv(spark, folder, names=names).where(F.col("fold") == -1).collect()}
+          cross_validate(spark, train, labels, 5, names).where(F.col("fold") == -1).collect()}
     rows = sorted(({"model": n, "train_accuracy": tr["accuracy"], "test_accuracy": te["accuracy"],
                     "train_f1": tr["f1_weighted"], "test_f1": te["f1_weighted"],
                     "cv_mean": cv[n][0], "cv_std": cv[n][1]} for n, (_, tr, te, _) in fits.items()),

@@ -47,11 +47,18 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def _warehouse_dir(spark: SparkSession) -> str:
+    """The SQL warehouse folder, for local sessions only: executors of a cluster may not share it."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir or {OUTPUT_DIR_CONF} to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared folder for written tables.
 
     Order of preference: ``skillpulse.output.dir``, the cluster's
-    ``spark.checkpoint.dir``, then the SQL warehouse folder.
+    ``spark.checkpoint.dir``, then, in local mode, the SQL warehouse folder.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
@@ -59,7 +66,7 @@ def output_root(spark: SparkSession) -> str:
     checkpoint = _checkpoint_dir(spark)
     if checkpoint:
         return checkpoint.rstrip("/") + "/skillpulse-output"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/skillpulse-output"
+    return _warehouse_dir(spark) + "/skillpulse-output"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -68,7 +75,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or (spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/skillpulse-checkpoints")
+    target = configured or (_warehouse_dir(spark) + "/skillpulse-checkpoints")
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir() or target
 

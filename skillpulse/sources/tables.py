@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dictionaries are turned into expressions on the driver; past this size the
-# job refuses rather than building a giant plan.
-MAX_DICTIONARY_ROWS = 5000
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -19,29 +15,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _bounded_collect(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"{what} has more than {MAX_DICTIONARY_ROWS} rows; refusing to inline it")
-    return rows
-
-
 def skill_terms(terms_df: DataFrame) -> list[tuple[str, str]]:
     """(term, skill) pairs of the skill dictionary, lower-cased terms, fixed order."""
-    rows = _bounded_collect(
+    # Written by hand and turned into expressions, so it is read whole; it doesn't grow with the data.
+    rows = (
         terms_df.where(F.col("term").isNotNull() & F.col("skill").isNotNull())
         .select(F.lower("term").alias("term"), "skill")
         .distinct()
-        .orderBy("term", "skill"),
-        "skill dictionary",
+        .orderBy("term", "skill")
+        .collect()
     )
     return [(r["term"], r["skill"]) for r in rows]
 
 
 def title_rules(rules_df: DataFrame) -> list[tuple[str, str]]:
     """(keyword, category) pairs in priority order (lowest rank first)."""
-    rows = _bounded_collect(
-        rules_df.where(F.col("keyword").isNotNull()).select("rule_rank", "keyword", "category").orderBy("rule_rank"),
-        "title rules",
-    )
+    rows = rules_df.where(F.col("keyword").isNotNull()).select("rule_rank", "keyword", "category").orderBy("rule_rank").collect()
     return [(r["keyword"].lower(), r["category"]) for r in rows]
