@@ -1,9 +1,11 @@
 """Find benchmark passages in training documents and remove them.
 
 The normalised n-grams of the benchmark form a small hash table that is
-broadcast; every token window of every document is looked up in it, and a hit
-counts only if the words themselves agree.  Everything is column expressions
-and joins.
+broadcast, and the token windows of every document are looked up in it.  A
+document is cut into blocks of half a window first: a window can only match if
+the benchmark holds the whole block inside it, so most windows need no hash of
+their own.  A hit counts only if the words themselves agree.  Everything is
+column expressions and joins.
 """
 
 from __future__ import annotations
@@ -42,14 +44,27 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
     )
 
 
-def _window_hashes(words: Column, length: int) -> Column:
-    """Start (from 1), length and hash of every run of ``length`` words."""
-    starts = F.sequence(F.lit(1), F.size(words) - length + 1)
+def _block_words(length: int | Column) -> int | Column:
+    """Size of blocks so small that any ``length`` consecutive words cover a whole one."""
+    return (length + 1) // 2 if isinstance(length, int) else ((length + 1) / 2).cast("int")
+
+
+def benchmark_blocks(windows: DataFrame) -> DataFrame:
+    """Hashes of all word runs in ``windows`` that can be the first whole block of a document in them."""
+    length = F.size("window_words")
+    size = _block_words(length)
+    hashes = F.transform(F.sequence(F.lit(1), size), lambda i: F.xxhash64(length, F.slice("window_words", i, size)))
+    return windows.select(F.explode(hashes).alias("block_hash")).distinct()
+
+
+def _document_blocks(words: Column, length: int) -> Column:
+    """Start (from 1) and hash of the blocks that a text is cut into for windows of ``length`` words."""
+    size = _block_words(length)
     hashes = F.transform(
-        starts,
-        lambda i: F.struct(i.alias("start"), F.lit(length).alias("length"), F.xxhash64(F.slice(words, i, length)).alias("window_hash")),
+        F.sequence(F.lit(1), F.size(words) - size + 1, F.lit(size)),
+        lambda i: F.struct(i.alias("block"), F.lit(length).alias("length"), F.xxhash64(F.lit(length), F.slice(words, i, size)).alias("block_hash")),
     )
-    return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<struct<start:int,length:int,window_hash:bigint>>"))
+    return F.when(F.size(words) >= length, hashes).otherwise(F.array().cast("array<struct<block:int,length:int,block_hash:bigint>>"))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -61,15 +76,32 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     windows = benchmark_windows(benchmark, window)
     # The benchmark is a set of test items, not corpus data; its size is still checked before it is broadcast.
     n_windows, lengths = windows.agg(F.count(F.lit(1)), F.sort_array(F.collect_set(F.size("window_words")))).first()
+    blocks = benchmark_blocks(windows)
     if n_windows <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+        windows, blocks = F.broadcast(windows), F.broadcast(blocks)
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
     # Nearly all windows have the full length; each shorter item adds its own length to the scan.
-    hashes = F.flatten(F.array(*[_window_hashes(F.col("words"), length) for length in lengths or [window]]))
+    cut = F.flatten(F.array(*[_document_blocks(F.col("words"), length) for length in lengths or [window]]))
+    # A passage covers a whole block of its document, so windows are read only around blocks that the benchmark holds.
+    first = F.greatest(F.lit(1), F.col("block") - _block_words(F.col("length")) + 1)
+    around = (
+        words.select("doc_id", "text_hash", "words", F.inline(cut))
+        .select(
+            "doc_id", "text_hash", "length", "block_hash", first.alias("first"),
+            F.slice("words", first, F.col("block") + F.col("length") - first).alias("near_words"),
+        )
+        .join(blocks, "block_hash", "left_semi")
+    )
+    room = F.size("near_words") - F.col("length")
     hits = (
-        words.select("doc_id", "text_hash", "words", F.inline(hashes))
+        around.select("*", F.explode(F.when(room >= 0, F.sequence(F.lit(0), room))).alias("skipped"))
+        .select(
+            "doc_id", "text_hash", "length", (F.col("first") + F.col("skipped")).alias("start"),
+            F.slice("near_words", F.col("skipped") + 1, F.col("length")).alias("words"),
+        )
+        .withColumn("window_hash", F.xxhash64("words"))
         .join(windows, "window_hash")
-        .where(F.slice("words", F.col("start"), F.col("length")) == F.col("window_words"))
+        .where(F.col("words") == F.col("window_words"))
     )
     # Positions are distinct within a document, so a group is never larger than its text.
     return (
