@@ -189,8 +189,8 @@ def language_column(model: LanguageModel, text: Column) -> Column:
 
 
 def labelled_documents(docs: DataFrame) -> DataFrame:
-    """Text and language of the documents that classifiers may learn from."""
-    return docs.where(~is_held_out(F.col("doc_id"))).select("text", F.col("lang").alias("label"))
+    """Id, text and language of the documents that classifiers may learn from."""
+    return docs.where(~is_held_out(F.col("doc_id"))).select("doc_id", "text", F.col("lang").alias("label"))
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillpulse.llm import (
-    decontaminate, elias_fano, language_id, line_dedup, mixing, ngram_join, token_counts, token_file, toxicity, url_filter,
+    decontaminate, elias_fano, language_id, line_dedup, mixing, ngram_join, samples, token_counts, token_file, toxicity, url_filter,
 )
 
 LONG = " ".join(f"w{i % 977}" for i in range(30_000))
@@ -178,3 +178,15 @@ def test_toxic_words_are_learned(spark):
     texts = spark.createDataFrame([("text here with you gronk",), ("some plain text",), (None,), ("",)], "text string")
     scores = [r[0] for r in texts.select(toxicity.toxicity_column(model, languages, F.col("text"))).collect()]
     assert scores[0] >= 0.5 > max(scores[1:]) and scores[2] == scores[3]
+
+
+def test_labels_are_drawn_from_another_table(spark):
+    docs = spark.createDataFrame([(i, "same text" if i % 2 else f"text {i}") for i in range(400)] + [(None, "no id"), (400, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(0, 500)] + [(7, 1), (8, None)], "doc_id long, label int")
+    everything = samples.attach_labels(docs, labels, 1000)
+    assert everything.count() == 400
+    drawn = samples.attach_labels(docs, labels, 50)
+    sizes = {r["label"]: r["count"] for r in drawn.groupBy("label").count().collect()}
+    assert sizes["1"] == 40 and 20 < sizes["0"] < 90
+    assert samples.labelled_sample(drawn, 50).num_rows == sum(sizes.values())
+    assert samples.attach_labels(docs, labels.limit(0), 50).count() == 0
