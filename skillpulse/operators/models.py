@@ -19,7 +19,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import metrics
@@ -123,6 +123,13 @@ def fit_classifiers(train: DataFrame, test: DataFrame, labels: Sequence[str], la
     return out
 
 
+def margin_probabilities(margins: Column, labels: Sequence[str]) -> Column:
+    """Class-to-probability map from one margin per class (an array): their softmax."""
+    powers = F.transform(margins, lambda x: F.exp(x - F.array_max(margins)))
+    total = F.aggregate(powers, F.lit(0.0), lambda a, x: a + x)
+    return F.map_from_arrays(F.array(*[F.lit(x) for x in labels]), F.transform(powers, lambda x: x / total))
+
+
 def probabilities(model, df: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Prediction (highest probability, ties by class name) and a class-to-probability map."""
     scored = model.transform(df).withColumn("__p", vector_to_array("probability"))

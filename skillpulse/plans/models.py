@@ -385,7 +385,8 @@ def svm_classifier(spark: SparkSession, folder: str, n_components: int = 200, ga
     """Kernel-approximating SVM: random Fourier features, one-vs-rest linear SVMs, softmax of margins.
 
     The Fourier map (Rahimi and Recht 2007) runs as an Arrow-batched pandas
-    function; the SVMs train in MLlib.
+    function; the SVMs train in MLlib.  The test rows are stored with their
+    predicted class and the probability of every class.
     """
     from pyspark.ml.functions import vector_to_array
 
@@ -410,6 +411,11 @@ def svm_classifier(spark: SparkSession, folder: str, n_components: int = 200, ga
     mapped = table.withColumn("features", array_to_vector(fourier(vector_to_array("features")))).checkpoint()
     train, test = _split(mapped)
     model = models.classifier("svm", train.count()).fit(train)
+    predicted = models.with_class_names(model.transform(test), labels).select(
+        "vacancy_id", "job_category", "predicted",
+        models.margin_probabilities(vector_to_array("rawPrediction"), labels).alias("probabilities"),
+    )
+    write_table(predicted, new_run_dir(spark, "svm_classifier") + "/predictions")
     scores, _ = models.class_scores(model, test, labels, "job_category")
     return spark.createDataFrame([{"model": "svm", "accuracy": round(scores["accuracy"], 4),
                                    "f1_weighted": round(scores["f1_weighted"], 4)}], CLASSIFICATION_SCHEMA)

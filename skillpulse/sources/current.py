@@ -9,6 +9,7 @@ a restart) changes nothing, and batches may arrive in any order.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,16 @@ def fingerprint(batch: DataFrame) -> str:
     return f"{row['n']}-{row['h']}"
 
 
+def source_id(batch: DataFrame) -> str:
+    """Id of a batch from the files it reads and its rows.
+
+    Equal rows in two files are two batches, and one file read again is the
+    same batch.  Rows that come from no file are known by their content only.
+    """
+    files = hashlib.sha256("\n".join(sorted(batch.inputFiles())).encode()).hexdigest()
+    return f"{files[:32]}-{fingerprint(batch)}"
+
+
 def reduce_latest(rows: DataFrame, count_column: str = "n_fetches") -> DataFrame:
     """Collapse rows to one per vacancy: values of the latest fetch, fetch counts summed."""
     record = F.struct(*[F.col(c) for c in POSTING_COLUMNS])
@@ -73,8 +84,12 @@ def commit_version(spark: SparkSession, table: str, df: DataFrame, batch_id: str
 
 
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
-    """Upsert a batch of postings into the current table and return the new current table."""
-    batch_id = batch_id or fingerprint(batch.select(*POSTING_COLUMNS))
+    """Upsert a batch of postings into the current table and return the new current table.
+
+    A batch is applied once.  Without a ``batch_id`` it is known by its source
+    (see ``source_id``); give one for rows that don't come from files.
+    """
+    batch_id = batch_id or source_id(batch.select(*POSTING_COLUMNS))
     if is_applied(spark, table, batch_id):
         return read_current(spark, table)
     incoming = batch.where(F.col("vacancy_id").isNotNull()).select(*POSTING_COLUMNS).withColumn("n_fetches", F.lit(1))

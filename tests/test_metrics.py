@@ -3,7 +3,11 @@ import random
 
 import pytest
 
-from skillpulse.operators import metrics
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
+
+from skillpulse.operators import metrics, models
 
 
 def test_regression_metrics(spark):
@@ -61,3 +65,17 @@ def test_residual_range(spark):
                                "row_key string, label double, prediction double")
     rows = metrics.residuals(df).collect()
     assert len(rows) == 2 and {r["min_residual"] for r in rows} == {-1.0} and {r["max_residual"] for r in rows} == {0.5}
+
+
+def test_margins_become_probabilities_of_known_classes(spark):
+    rows = spark.createDataFrame([([0.0, 0.0],), ([1000.0, -1000.0],)], "margins array<double>")
+    even, sure = [r[0] for r in rows.select(models.margin_probabilities(F.col("margins"), ["cook", "driver"])).collect()]
+    assert even == {"cook": 0.5, "driver": 0.5} and sure == {"cook": 1.0, "driver": 0.0}
+
+
+def test_support_vector_margins_give_probabilities(spark):
+    rows = [(float(i % 3), Vectors.dense([float(i % 3 == k) for k in range(3)])) for i in range(30)]
+    table = spark.createDataFrame(rows, ["label_index", "features"]).coalesce(1)
+    scored = models.classifier("svm", 30, params={"maxIter": 5}).fit(table).transform(table)
+    found = scored.select("prediction", models.margin_probabilities(vector_to_array("rawPrediction"), ["0", "1", "2"]).alias("p")).collect()
+    assert all(sum(r.p.values()) == pytest.approx(1) and max(r.p, key=r.p.get) == str(int(r.prediction)) for r in found)

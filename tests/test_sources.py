@@ -93,6 +93,15 @@ def test_merge_latest_is_idempotent_and_order_free(spark, scratch):
     assert out1 == out2 == {1: ("new", 3), 2: ("x", 1)}
 
 
+def test_equal_rows_from_two_files_are_two_batches(spark, scratch):
+    table, paths = os.path.join(scratch, "counted"), [os.path.join(scratch, f"fetch-{i}") for i in (1, 2)]
+    for path in paths:
+        _postings(spark, [(1, "a", 1)]).coalesce(1).write.parquet(path)
+    for path in [*paths, paths[0]]:
+        merged = current.merge_latest(spark, table, spark.read.parquet(path))
+    assert [r["n_fetches"] for r in merged.collect()] == [2]
+
+
 def test_stream_landing_resumes_without_repeats(spark, scratch):
     import datetime as dt
 
