@@ -27,7 +27,8 @@ def labelled_sample(texts: DataFrame, per_label: int, seed: int = 0) -> pa.Table
     columns = [c for c in ("doc_id", "text") if c in texts.columns]
     texts = texts.select(*columns, F.col("label").cast("string").alias("label")).dropna(subset=["text", "label"])
     counts = texts.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    table = texts.join(counts, "label").where(_place(columns, seed) * F.col("n") < per_label).select("text", "label").toArrow()
+    # One row for each class of the model to fit, so texts needn't be shuffled to meet it.
+    table = texts.join(F.broadcast(counts), "label").where(_place(columns, seed) * F.col("n") < per_label).select("text", "label").toArrow()
     return table.sort_by([("label", "ascending"), ("text", "ascending")])
 
 
@@ -42,7 +43,7 @@ def attach_labels(docs: DataFrame, labels: DataFrame, per_label: int, seed: int
         .join(labels.select("doc_id", F.col("label").cast("string").alias("label")).dropna(), "doc_id")
     )
     counts = drawn.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    drawn = drawn.join(counts, "label").where(F.col("place") * F.col("n") < per_label).select("doc_id", "place", "label").distinct()
+    drawn = drawn.join(F.broadcast(counts), "label").where(F.col("place") * F.col("n") < per_label).select("doc_id", "place", "label").distinct()
     # About ``per_label`` ids for each label, however many documents there are.
     return (
         docs.select("doc_id", "text", _place(["doc_id", "text"], seed).alias("place"))
