@@ -422,8 +422,8 @@ def svm_classifier(spark: SparkSession, folder: str, n_components: int = 200, ga
 
 
 def vacancy_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The assembled per-vacancy model table (features vector, label, split)."""
-    table, _, _ = vacancy_table(spark, folder)
+    """Features vector, label and split of every vacancy row, with or without a label."""
+    table, _, _ = vacancy_table(spark, folder, labeled_only=False)
     return table.select("vacancy_id", "job_category", "split", "features")
 
 

@@ -2,6 +2,7 @@
 
 from skillpulse.operators import metrics, models
 from skillpulse.plans import demand, ingest
+from skillpulse.plans import models as model_jobs
 
 
 def test_streams_read_a_table_of_part_files(spark, smoke_dir, scratch):
@@ -30,3 +31,10 @@ def test_confusion_matrix_fills_pairs_never_seen(spark):
 def test_skill_trends_keep_their_order(spark, smoke_dir):
     totals = [r.total_vacancies for r in demand.skill_trends(spark, smoke_dir).collect()]
     assert totals == sorted(totals, reverse=True)
+
+
+def test_every_clean_vacancy_has_features(spark, smoke_dir):
+    features = model_jobs.vacancy_features(spark, smoke_dir)
+    clean = demand.clean_vacancies(spark, smoke_dir)
+    assert features.count() == clean.count()
+    assert features.where("job_category IS NULL OR job_category = ''").count() > 0
