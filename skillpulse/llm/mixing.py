@@ -55,17 +55,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHT_CYCLE, ma
     )
 
 
-def plan_mixture(
-    docs: DataFrame,
-    weights: tuple[int, ...] = WEIGHT_CYCLE,
-    max_epochs: int = MAX_EPOCHS,
-    seed: int = SEED,
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
+def _text_name(docs: DataFrame) -> Column:
+    """Tells rows with one id apart by source and text; never null."""
+    return F.xxhash64(docs["source"].isNull(), docs["source"], docs["text"])
+
+
+def plan_mixture(docs: DataFrame, **options) -> DataFrame:
     """How much of every document the mixture takes.
 
-    ``docs`` needs doc_id, text and source.  Returns one row for each input
-    row: doc_id, source, size (words), source_size, target (the source's
+    ``docs`` needs doc_id, text and source; the options are those of
+    ``source_targets``, ``seed`` and ``slice_rows``.  Returns one row for each
+    input row: doc_id, source, size (words), source_size, target (the source's
     budget) and taken (words taken, repeats counted).  The sum of ``taken``
     over a source is its target rounded to whole words, so at most one
     document of a source is taken in part.  Null text has size 0 and gives
@@ -73,8 +73,19 @@ def plan_mixture(
     with equal ids are separate documents in a fixed order of size.  An empty
     table gives an empty plan.  The same input gives the same plan.
     """
+    return _named_plan(docs, **options).drop("text_name")
+
+
+def _named_plan(
+    docs: DataFrame,
+    weights: tuple[int, ...] = WEIGHT_CYCLE,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = SEED,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """The plan with the text name of every row."""
     sizes = write_and_reload(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixture", "sizes"
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _text_name(docs).alias("text_name")), "mixture", "sizes"
     )
     targets = source_targets(sizes, weights, max_epochs)
     keyed = (
@@ -92,7 +103,7 @@ def plan_mixture(
         F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("slice_start"),
     )
     inside = (
-        Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size", "text_name").rowsBetween(Window.unboundedPreceding, -1)
     )
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0))
@@ -104,7 +115,7 @@ def plan_mixture(
         .withColumn("extra", F.greatest(F.lit(0), F.least("size", rest - F.col("slice_start") - F.col("before"))))
         .select(
             "doc_id", "source", "size", "source_size", "target",
-            (F.col("epochs") * F.col("size") + F.col("extra")).cast("long").alias("taken"),
+            (F.col("epochs") * F.col("size") + F.col("extra")).cast("long").alias("taken"), "text_name",
         )
     )
 
@@ -114,16 +125,26 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
 
     Documents are written whole: a document that the budget cuts is kept for
     that epoch if more than half of it is inside.  Documents without words
-    have no place in a budget of words and are left out.  ``docs`` needs a
-    unique doc_id; all its columns are returned.
+    have no place in a budget of words and are left out.  Rows with a null or
+    repeated doc_id are taken like any other.  All columns are returned.
     """
-    plan = plan_mixture(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("planned_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
+    # Rows with the same id, source and text are planned together.  Their numbers of copies differ by
+    # one at most, so dealing out the sum evenly gives each row what the plan takes.
+    names = [F.xxhash64("doc_id").alias("id_name"), "text_name"]
+    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("long")
+    plan = (
+        _named_plan(docs, **options).select(*names, copies.alias("copies"))
+        .groupBy("id_name", "text_name").agg(F.sum("copies").alias("total"), F.count(F.lit(1)).alias("n_rows"))
+        .where("total > 0")
     )
+    # Without an order the window keeps the join's partitions and sorting, so texts are shuffled once.
+    so_far = Window.partitionBy("id_name", "text_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The document travels as one struct, so its column names can't clash with the plan's.
     return (
-        docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("planned_id"))
-        .join(plan.where("copies > 0"), "planned_id")
+        docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id").alias("id_name"), _text_name(docs).alias("text_name"))
+        .join(plan, ["id_name", "text_name"])
+        .withColumn("place", F.count(F.lit(1)).over(so_far))
+        .withColumn("copies", F.expr("int(total div n_rows + if(place <= total % n_rows, 1, 0))"))
         .select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy"))
         .select("doc.*")
     )

@@ -125,6 +125,19 @@ def test_mixture_meets_budgets(spark):
     assert mixing.mix_documents(docs).columns == docs.columns
 
 
+def test_mixture_takes_rows_with_null_and_repeated_ids_as_planned(spark):
+    rows = [(None, "w " * (i % 7), "a") for i in range(40)] + [(1, "same text", "b")] * 30 + [(1, "other text", "b"), (1, "same text", "c")]
+    rows += [(1, "same text", None), (2, None, "c")] + [(i, "x y z", "c") for i in range(3, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    planned, mixed = Counter(), Counter()
+    for r in mixing.plan_mixture(docs).where("taken > 0").collect():
+        planned[r.doc_id, r.source, r["size"]] += int(r.taken / r["size"] + 0.5)
+    for r in mixing.mix_documents(docs).collect():
+        mixed[r.doc_id, r.source, len(r.text.split())] += 1
+    assert mixed == +planned and sum(mixed[None, "a", n] for n in range(7)) > 0
+    assert mixed[1, "b", 2] % 31  # the budget ends between rows of one id
+
+
 def test_token_counts_equal_the_library_and_fill_the_cache(spark, docs, scratch):
     import sentencepiece
 
