@@ -249,7 +249,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     id are separate texts under one name.  Rows with a null id link like any
     other, but never name a component; one of them alone has the component
     null.  Every link counts: none is skipped because a group or a passage is
-    common.
+    common.  Only groups are returned, not links or their number: pairs that
+    other links already join are never compared, so that a group of thousands
+    of near copies doesn't cost millions of comparisons.
     """
     run_dir = new_run_dir(docs.sparkSession, "ngram-join")
     store = lambda df, name: write_and_reload(df, "ngram-join", name, run_dir)
