@@ -2,8 +2,9 @@
 
 A stored corpus is a Parquet folder of blocks in ascending order of document
 id.  A block holds the concatenated ids of its documents as one little-endian
-array and the boundaries between them in Elias-Fano code, so that an offset is
-found by one select and takes a few bits instead of a 64-bit table entry.
+array and the boundaries between them in Elias-Fano code, so that an offset
+takes a few bits instead of a 64-bit table entry.  ``read_offsets`` lists all
+documents and so decodes whole blocks.
 Spark commits the folder, so it may lie in any store that Spark can write.
 """
 
