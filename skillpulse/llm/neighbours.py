@@ -7,7 +7,8 @@ prefixes until the trees together offer enough candidates.  These are ranked
 by their exact cosine.
 
 The index is cut into shards of bounded size.  A shard's trees are built in one
-task, and the queries stream past them.
+task, and the queries stream past them.  A shard of up to ``LEAST_CANDIDATES``
+vectors is searched whole, so its results are exact.
 """
 
 from __future__ import annotations
