@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 BROADCAST_WINDOWS = 2_000_000  # about 400 MB of windows; a larger benchmark is joined by shuffling
 
@@ -144,8 +145,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     marked = mark_contamination(docs, benchmark, window)
     if remove == "documents":
         return marked.where(F.col("hit_words").isNull()).select("doc.*")
-    separator = WORD.replace("[^", "[")[:-1]
-    pieces = F.regexp_extract_all(F.col("doc.text"), F.lit(f"{separator}*+{WORD}"), F.lit(0))
+    # The text keeps its capitals here, so that A-Z belong to words too.
+    word, separator = ANY_CASE_WORD, ANY_CASE_WORD.replace("[^", "[")[:-1]
+    pieces = F.regexp_extract_all(F.col("doc.text"), F.lit(f"{separator}*+{word}"), F.lit(0))
     tail = F.regexp_extract(F.col("doc.text"), f"{separator}*$", 0)
     hit = F.map_from_arrays("hit_words", "hit_words")
     rest = F.filter(pieces, lambda piece, i: ~F.map_contains_key(hit, i))

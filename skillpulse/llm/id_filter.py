@@ -37,12 +37,3 @@ def semi_join(rows: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> Dat
     possible = mark_possible(rows, ids, id_column).where("possible").select("row")
     wanted = ids.toDF("wanted_id")
     return possible.join(wanted, F.col(f"row.`{id_column}`").eqNullSafe(F.col("wanted_id")), "left_semi").select("row.*")
-
-
-def anti_join(rows: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Rows whose id isn't in the only column of ``ids``."""
-    marked = mark_possible(rows, ids, id_column)
-    unwanted = ids.toDF("unwanted_id")
-    same = F.col(f"row.`{id_column}`").eqNullSafe(F.col("unwanted_id"))
-    rest = marked.where("possible").select("row").join(unwanted, same, "left_anti")
-    return marked.where("NOT possible").select("row").union(rest).select("row.*")

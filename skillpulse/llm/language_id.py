@@ -57,7 +57,8 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         result[row, :count] = (hashed >> np.uint32(32 - BUCKET_BITS)).astype(np.int32) + (row << BUCKET_BITS)
         blank = (data[:count] == 32) & (data[1 : count + 1] == 32)
         result[row, :count][blank] = N_BUCKETS
-        crossing = np.maximum(offsets[1:, None] - np.arange(1, n), offsets[:-1, None])
+        filled = offsets[1:] > offsets[:-1]
+        crossing = np.maximum(offsets[1:][filled, None] - np.arange(1, n), offsets[:-1][filled, None])
         result[row, crossing[crossing < len(data)]] = N_BUCKETS
     return result
 
@@ -194,8 +195,16 @@ def labelled_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Documents whose language is identified with enough confidence, all columns unchanged."""
+    """Documents whose language is identified with enough confidence, all columns unchanged.
+
+    Every row is judged by its own text, repeated ones too.  Null texts and
+    texts without letters go.  The model learns from the column lang; if no
+    text to learn from has a language, nothing can be identified and a
+    ValueError is raised.  An empty table stays empty.
+    """
     model = train_language_model(labelled_documents(docs))
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document with letters in its text has a lang to learn from")
     judged = docs.select(F.struct("*").alias("doc"), language_column(model, F.col("text")).alias("language"))
     return judged.where("language.accepted").select("doc.*")
 

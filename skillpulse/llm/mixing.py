@@ -91,7 +91,8 @@ def _named_plan(
     keyed = (
         sizes.join(targets.withColumnRenamed("source", "target_source"), F.col("source").eqNullSafe(F.col("target_source")))
         .drop("target_source")
-        .withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
+        # Rows without an id are told apart by their text.
+        .withColumn("key", F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text_name"))))
         # Keys are uniform over 64 bits, so equal slices of the range hold about equally many rows.
         .withColumn("slice", F.floor((F.col("key") / F.lit(2.0**64) + 0.5) * F.ceil(F.col("n_docs") / slice_rows)))
     )

@@ -3,12 +3,11 @@
 Every tree gives each vector a long string of bits, the sides of random planes
 it lies on, and keeps the vectors sorted by it.  A query descends to its
 longest matching prefix in all trees at once, then ascends in step to shorter
-prefixes until the trees together offer enough candidates.  These are ranked
-by their exact cosine.
+prefixes for more candidates, which are ranked by their exact cosine.  It stops
+when further candidates no longer change the nearest ones.
 
 The index is cut into shards of bounded size.  A shard's trees are built in one
-task, and the queries stream past them.  A shard of up to ``LEAST_CANDIDATES``
-vectors is searched whole, so its results are exact.
+task, and the queries stream past them.
 """
 
 from __future__ import annotations
@@ -24,11 +23,11 @@ from ..sources.tables import read_table
 
 NEIGHBOURS = 5
 QUERY_STEP = 50  # ids divisible by it are queries
-SHARD_ROWS = 50_000
+SHARD_ROWS = 20_000
 TREES = 64
 BITS = 16
-CANDIDATE_SHARE = 0.45  # of a shard: without clusters in the data, fewer candidates miss neighbours
-LEAST_CANDIDATES = 2000
+QUIET_ASCENTS = 3  # ascents without a change that end a search; data with clusters need no more
+CANDIDATE_SHARE = 0.45  # of a shard, ends any search: without clusters in the data, fewer candidates miss neighbours
 
 FOUND_SCHEMA = "vector_key bigint, vec_id bigint, score double"
 
@@ -50,8 +49,8 @@ class PrefixForest:
         sides = (vectors @ self.planes > 0).reshape(len(vectors), self.trees, self.bits)
         return sides @ (1 << np.arange(self.bits)[::-1])
 
-    def candidates(self, queries: np.ndarray, least: int) -> Iterator[np.ndarray]:
-        """Rows that share a prefix with each query in some tree, at the longest length that gives ``least`` in all."""
+    def matches(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the rows stand that share each prefix of each query, in every tree: first and end, by length, query and tree."""
         strings = self._strings(queries / np.sqrt((queries**2).sum(axis=1))[:, None])
         low = np.zeros((self.bits + 1, len(queries), self.trees), np.int64)
         high = np.full_like(low, len(self.ids))
@@ -61,24 +60,34 @@ class PrefixForest:
                 prefix = strings[:, tree] >> shift
                 low[length, :, tree] = np.searchsorted(self.strings[:, tree], prefix << shift)
                 high[length, :, tree] = np.searchsorted(self.strings[:, tree], (prefix + 1) << shift)
-        # Trees overlap, so only the empty prefix is sure to offer every row.
-        enough = ((high - low).sum(axis=2) >= least) & (least < len(self.ids))
-        enough[0] = True
-        depth = self.bits - np.argmax(enough[::-1], axis=0)
-        for q, length in enumerate(depth.tolist()):
-            seen = np.zeros(len(self.ids), bool)
-            for tree in range(self.trees):
-                seen[self.order[low[length, q, tree] : high[length, q, tree], tree]] = True
-            yield np.flatnonzero(seen)
+        return low, high
 
     def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids and cosines of the ``k`` nearest candidates of each query; ties go to smaller ids."""
-        least = max(LEAST_CANDIDATES, int(CANDIDATE_SHARE * len(self.ids)))
+        """Ids and cosines of the ``k`` nearest candidates of each query; ties go to smaller ids.
+
+        All trees ascend together to shorter prefixes.  The search ends when
+        several ascents in a row leave the nearest as they were, or when the
+        trees have offered a fixed share of all rows.
+        """
         norms = np.sqrt((queries**2).sum(axis=1))
-        for query, norm, rows in zip(queries, norms, self.candidates(queries, least)):
-            score = (self.vectors[rows] @ query) / (self.norms[rows] * norm)
-            best = np.argsort(-score, kind="stable")[:k]
-            yield self.ids[rows[best]], score[best]
+        low, high = self.matches(queries)
+        for q, (query, norm) in enumerate(zip(queries, norms)):
+            seen = np.zeros(len(self.ids), bool)
+            rows, score, quiet, n_seen = np.zeros(0, np.int64), np.zeros(0), 0, 0
+            for length in reversed(range(self.bits + 1)):
+                offered = np.zeros(len(self.ids), bool)
+                for tree, (first, end) in enumerate(zip(low[length, q].tolist(), high[length, q].tolist())):
+                    offered[self.order[first:end, tree]] = True
+                new = np.flatnonzero(offered & ~seen)
+                seen, n_seen = offered, n_seen + len(new)
+                all_rows = np.concatenate([rows, new])
+                all_scores = np.concatenate([score, (self.vectors[new] @ query) / (self.norms[new] * norm)])
+                best = np.lexsort((all_rows, -all_scores))[:k]
+                quiet = quiet + 1 if len(rows) == k and np.array_equal(all_rows[best], rows) else 0
+                rows, score = all_rows[best], all_scores[best]
+                if quiet == QUIET_ASCENTS or (len(rows) == k and n_seen >= CANDIDATE_SHARE * len(self.ids)):
+                    break
+            yield self.ids[rows], score
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -128,10 +137,12 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS
     to the smaller vec_id.  Null and zero vectors and those with a null or
     non-finite component take no part, and only vectors of equal length are
     compared.  A query with fewer than ``k`` candidates gets them all.
+    Repeated rows count once; an id with several vectors is as near as the
+    nearest of them.
     """
     vectors = lambda df: df.where("vec_id IS NOT NULL").select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(
         _usable(F.col("vector"))
-    ).withColumn("vector_key", F.xxhash64("vector"))
+    ).withColumn("vector_key", F.xxhash64("vector")).dropDuplicates(["vec_id", "vector_key"])
     # Equal vectors are equally near: of each, the smallest ids are all that can be among the k nearest.
     equal = Window.partitionBy("vector_key").orderBy("vec_id")
     index = vectors(index).withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1).drop("place")
@@ -146,7 +157,7 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS
         F.lit(1).alias("is_query"), "vec_id", "vector_key", "vector",
     )
     found = (
-        sharded.union(streamed).repartition("dimension", "shard")
+        sharded.union(streamed).repartition(2 * shards, "dimension", "shard")
         .sortWithinPartitions("dimension", "shard", "is_query")
         .mapInArrow(lambda batches: _search_shards(batches, k + 1), FOUND_SCHEMA)
     )
@@ -155,6 +166,7 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS
     return (
         asked.select(F.col("vec_id").alias("query_id"), "vector_key").join(merged, "vector_key")
         .where("query_id <> vec_id")
+        .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(nearest("query_id"))).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

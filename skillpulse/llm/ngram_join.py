@@ -31,7 +31,8 @@ from ..session import new_run_dir
 from ..sources.tables import read_table
 from ..sources.writer import write_and_reload
 from .components import connected_components
-from .id_filter import anti_join, semi_join
+from .id_filter import semi_join
+from .row_choice import one_row_per_group, text_hash
 from .text_hash import mix, text_bytes, word_hashes
 
 NGRAM_WORDS = 5
@@ -43,7 +44,7 @@ OVERLAP_BITS = 3  # a set is stored and compared in eight fragments, by the lead
 BATCH_BYTES = 8 << 20
 
 SIGNATURE_SCHEMA = (
-    "doc_id bigint, n bigint, key_a bigint, key_b bigint, fragment int, owners binary, counts binary, lone binary, shared binary"
+    "doc_id bigint, text_hash bigint, n bigint, key_a bigint, key_b bigint, fragment int, owners binary, counts binary, lone binary, shared binary"
 )
 SET_SCHEMA = "node bigint, key_b bigint, n bigint, fragment int, grams array<bigint>"
 
@@ -87,12 +88,12 @@ def _signatures(batches: Iterator[pa.RecordBatch], fragments: int, screened: int
     Fragment rows hold 32 bits of every n-gram that one document of the batch
     has, with the keys and counts of these documents, and once those that several have.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("key_a", pa.int64()), ("key_b", pa.int64()), ("fragment", pa.int32())]
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n", pa.int64()), ("key_a", pa.int64()), ("key_b", pa.int64()), ("fragment", pa.int32())]
                        + [(c, pa.binary()) for c in ("owners", "counts", "lone", "shared")])
     for batch in _batches(batches):
         grams, sizes = ngram_sets(batch.column("text"))
         keys = _set_keys(grams, sizes)
-        rows = pa.table([batch.column("doc_id"), pa.array(sizes), *map(pa.array, keys)], ["doc_id", "n", "key_a", "key_b"])
+        rows = pa.table([batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes), *map(pa.array, keys)], ["doc_id", "text_hash", "n", "key_a", "key_b"])
         yield from _widen(rows, schema)
         owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         fragment = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
@@ -152,9 +153,9 @@ def _screen(docs: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
     fragments = max(MIN_FRAGMENTS, -(-characters // FRAGMENT_CHARS))
     screened = max(1, round(fragments * SCREENED_SHARE))
     signatures = store(
-        docs.select("doc_id", "text").mapInArrow(lambda b: _signatures(b, fragments, screened), SIGNATURE_SCHEMA), "signatures"
+        docs.select("doc_id", text_hash("text").alias("text_hash"), "text").mapInArrow(lambda b: _signatures(b, fragments, screened), SIGNATURE_SCHEMA), "signatures"
     )
-    members = signatures.where("fragment IS NULL").select("doc_id", "n", "key_a", "key_b")
+    members = signatures.where("fragment IS NULL").select("doc_id", "text_hash", "n", "key_a", "key_b")
     lone = (
         signatures.where("fragment IS NOT NULL").select("fragment", "owners", "counts", "lone", "shared")
         .groupBy("fragment").applyInPandas(_count_lone, "key_a bigint, lone bigint")
@@ -238,21 +239,8 @@ def _pairs(cells: DataFrame) -> DataFrame:
     )
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """Group documents whose sets of word 5-grams have a Jaccard similarity of 0.8 or more.
-
-    ``docs`` needs doc_id (long) and text.  Returns one row for each input row:
-    doc_id, n_shingles (distinct n-grams) and component_id, the smallest doc_id
-    that links reach.  Words are split at ASCII white space, with A-Z
-    lower-cased.  A text of one to four words is a single n-gram; one without
-    words, null included, has none and links to nothing.  Rows that repeat an
-    id are separate texts under one name.  Rows with a null id link like any
-    other, but never name a component; one of them alone has the component
-    null.  Every link counts: none is skipped because a group or a passage is
-    common.  Only groups are returned, not links or their number: pairs that
-    other links already join are never compared, so that a group of thousands
-    of near copies doesn't cost millions of comparisons.
-    """
+def _grouped_rows(docs: DataFrame) -> DataFrame:
+    """Every row's doc_id, text_hash, n and component_id, with group_a and group_b, which name its group whatever ids it has."""
     run_dir = new_run_dir(docs.sparkSession, "ngram-join")
     store = lambda df, name: write_and_reload(df, "ngram-join", name, run_dir)
     members, hopeful = _screen(docs, run_dir)
@@ -283,20 +271,42 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # The smallest doc_id of every class, then of every component; a class without links is its own.
     named = members.where("n > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first_id")).join(groups, "key_a", "left")
     component_ids = named.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(component_ids, "component", "left").select("key_a", "key_b", F.coalesce("component_id", "first_id").alias("component_id"))
+    named = named.join(component_ids, "component", "left").select(
+        "key_a", "key_b", F.coalesce("component_id", "first_id").alias("component_id"), F.coalesce("component", "key_a").alias("group_a"),
+        F.when(F.col("component").isNull(), F.col("key_b")).otherwise(0).alias("group_b"),
+    )
     return members.join(named, ["key_a", "key_b"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "group_a", "group_b"
     )
 
 
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """Group documents whose sets of word 5-grams have a Jaccard similarity of 0.8 or more.
+
+    ``docs`` needs doc_id (long) and text.  Returns one row for each input row:
+    doc_id, n_shingles (distinct n-grams) and component_id, the smallest doc_id
+    that links reach.  Words are split at ASCII white space, with A-Z
+    lower-cased.  A text of one to four words is a single n-gram; one without
+    words, null included, has none and links to nothing.  Rows that repeat an
+    id are separate texts under one name.  Rows with a null id link like any
+    other, but never name a component; one of them alone has the component
+    null.  Every link counts: none is skipped because a group or a passage is
+    common.  Only groups are returned, not links or their number: pairs that
+    other links already join are never compared, so that a group of thousands
+    of near copies doesn't cost millions of comparisons.
+    """
+    return _grouped_rows(docs).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+
+
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Drop near duplicates: of every group only the document with the smallest id stays.
+    """Drop near duplicates: one row of every group stays, the one with the smallest doc_id (null last).
 
-    ``docs`` needs a unique doc_id; rows with a null id stay.  All columns are
-    returned unchanged.
+    Rows are judged one by one, so ids may be null or repeat: texts under one
+    id that aren't similar all stay, and of rows repeated in full one does.
+    Texts without words stay.  All columns are returned unchanged.
     """
-    extra = similar_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return anti_join(docs, write_and_reload(extra, "ngram-join", "extra"))
+    rows = _grouped_rows(docs).where("n > 0")
+    return one_row_per_group(docs, write_and_reload(rows, "ngram-join", "rows"), ["group_a", "group_b"])
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

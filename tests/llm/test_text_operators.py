@@ -64,11 +64,17 @@ def test_similar_groups_match_brute_force(docs):
     assert ngram_join.similar_groups(docs.limit(0)).count() == 0
 
 
-def test_near_duplicates_leave_one_document(docs):
-    unique = docs.where("doc_id < 12")
-    kept = ngram_join.keep_one_of_each_group(unique)
+def test_near_duplicates_leave_one_row_of_each_group(spark, docs):
+    kept = ngram_join.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 5, 6, 7, 8, 10]
+    names = {r.doc_id: r.text for r in kept.collect()}
+    assert sorted(((r.doc_id is None, r.doc_id or 0) for r in kept.collect())) == [(False, i) for i in (1, 5, 6, 7, 8, 10, 12, 12)] + [(True, 0)]
+    assert names[None] == "no name"
+    # Under the id 5 stand a copy of document 1 and a text that document 7 nearly repeats.
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(1, BASE), (5, BASE + " x"), (5, other), (7, other + " y"), (8, other), (9, "twice"), (9, "twice"), (None, None), (None, None)]
+    kept = ngram_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, BASE), (5, other), (9, "twice"), (None, None), (None, None)])
 
 
 def test_passages_are_removed_as_documents_or_spans(spark, docs):
@@ -80,6 +86,33 @@ def test_passages_are_removed_as_documents_or_spans(spark, docs):
     assert decontaminate.decontaminate(docs, items.limit(0)).count() == len(TEXTS)
 
 
+def test_spans_are_cut_from_texts_with_capitals(spark):
+    items = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
+    texts = ["NASA said one two three four end", "ONE, Two THREE four! Zürich", "Ünder One Two Three Four"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in decontaminate.decontaminate(docs, items, "spans").collect()}
+    assert cut == {0: "NASA said end", 1: "! Zürich", 2: "Ünder"}
+
+
+def test_a_score_does_not_depend_on_other_texts(spark):
+    rows = [("the cat and the dog sat on the mat", "en"), ("der hund und die katze sind im haus", "de")] * 10
+    model = language_id.train_language_model(spark.createDataFrame(rows, "text string, label string"))
+    texts = ["", "the dog", "", None, "im haus", "x", ""]
+    together = model.logits(pa.array(texts, pa.string()))
+    for text, logits in zip(texts, together):
+        assert np.array_equal(model.logits(pa.array([text], pa.string()))[0], logits)
+
+
+def test_documents_without_known_languages_are_not_dropped_silently(spark):
+    docs = spark.createDataFrame([(i, "some text", None, 1) for i in range(5)], "doc_id long, text string, lang string, language int")
+    with pytest.raises(ValueError):
+        language_id.keep_identified(docs)
+    assert language_id.keep_identified(docs.limit(0)).count() == 0
+    rows = [(i, "the cat and the dog sat on the mat" if i % 2 else "der hund und die katze im haus", "de" if i % 2 == 0 else "en", i) for i in range(40)]
+    kept = language_id.keep_identified(spark.createDataFrame(rows + [(50, None, "en", 0), (51, "", None, 0), (None, "the cat", None, 0)], docs.schema))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(40), None}
+
+
 def test_lines_stay_in_the_first_document_only(spark):
     rows = [(1, "A common line\nx\na common line "), (2, "x\n a COMMON line\nnew text here"), (3, None), (None, "a common line")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
