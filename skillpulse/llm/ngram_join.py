@@ -33,7 +33,7 @@ from ..sources.writer import write_and_reload
 from .components import connected_components
 from .id_filter import semi_join
 from .row_choice import one_row_per_group, text_hash
-from .text_hash import mix, text_bytes, word_hashes
+from .text_hash import mix, small_batches, text_bytes, word_hashes
 
 NGRAM_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -41,7 +41,6 @@ SCREENED_SHARE = 0.4  # part of the universe in which lone n-grams are counted;
 FRAGMENT_CHARS = 24_000_000  # characters of text for each fragment, about four million n-grams
 MIN_FRAGMENTS = 24
 OVERLAP_BITS = 3  # a set is stored and compared in eight fragments, by the leading bits of its n-grams
-BATCH_BYTES = 8 << 20
 
 SIGNATURE_SCHEMA = (
     "doc_id bigint, text_hash bigint, n bigint, key_a bigint, key_b bigint, fragment int, owners binary, counts binary, lone binary, shared binary"
@@ -75,13 +74,6 @@ def _set_keys(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return tuple((s[ends] - s[ends - sizes]).view(np.int64) for s in sums)
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n = max(1, min(batch.num_rows, batch.num_rows * BATCH_BYTES // max(1, batch.column("text").nbytes)))
-        for low in range(0, batch.num_rows, n):
-            yield batch.slice(low, n)
-
-
 def _signatures(batches: Iterator[pa.RecordBatch], fragments: int, screened: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and a row for each screened fragment of a batch of documents.
 
@@ -90,7 +82,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], fragments: int, screened: int
     """
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n", pa.int64()), ("key_a", pa.int64()), ("key_b", pa.int64()), ("fragment", pa.int32())]
                        + [(c, pa.binary()) for c in ("owners", "counts", "lone", "shared")])
-    for batch in _batches(batches):
+    for batch in small_batches(batches):
         grams, sizes = ngram_sets(batch.column("text"))
         keys = _set_keys(grams, sizes)
         rows = pa.table([batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes), *map(pa.array, keys)], ["doc_id", "text_hash", "n", "key_a", "key_b"])
@@ -171,7 +163,7 @@ def _screen(docs: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The n-grams of every text, a row for each fragment that has any."""
-    for batch in _batches(batches):
+    for batch in small_batches(batches):
         grams, sizes = ngram_sets(batch.column("text"))
         key_a, key_b = _set_keys(grams, sizes)
         owner = np.repeat(np.arange(len(sizes)), sizes)

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from ..session import new_run_dir
 from ..sources.writer import write_and_reload
 from .id_filter import mark_possible
-from .text_hash import mix
+from .text_hash import mix, small_batches
 
 MIN_CHARS = 6
 MIN_COUNT = 5
 DOMINANCE = 5  # a form is at least this many times as frequent as its variant
-CELLS = 1 << 21  # codes written out at a time
+CELLS = 1 << 17  # codes written out at a time
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -34,7 +34,7 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 def _count_words(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     run = re.compile("[a-zÀ-ÿ]{%d,}" % min_chars)
-    for batch in batches:
+    for batch in small_batches(batches):
         counts = Counter()
         for text in batch.column("text").cast(pa.large_binary()):
             if text.is_valid:
@@ -70,8 +70,8 @@ def _neighbourhood(symbols: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
     return np.concatenate([whole, removed, replaced.reshape(n, -1), inserted.reshape(n, -1)], axis=1)
 
 
-def _reduced(batches: Iterator[pa.RecordBatch], n_symbols: int) -> Iterator[pa.RecordBatch]:
-    """Each word with its own code and the distinct codes of its neighbourhood."""
+def _reduced(batches: Iterator[pa.RecordBatch], n_symbols: int, around: bool) -> Iterator[pa.RecordBatch]:
+    """Each word with its own code, or with the distinct codes ``around`` it, its whole neighbourhood."""
     alphabet = mix(np.arange(1, n_symbols + 1, dtype=np.uint64))
     for batch in batches:
         words = batch.column("word")
@@ -85,13 +85,13 @@ def _reduced(batches: Iterator[pa.RecordBatch], n_symbols: int) -> Iterator[pa.R
                 with np.errstate(over="ignore"):
                     place = mix(np.stack([letters[i] for i in chosen]).astype(np.uint64)) % np.uint64(n_symbols)
                     codes = _neighbourhood(alphabet[place], alphabet).view(np.int64)
-                own, codes = codes[:, 0].copy(), np.sort(codes, axis=1)
+                codes = np.sort(codes if around else codes[:, :1], axis=1)
                 first = np.concatenate([np.ones((len(codes), 1), bool), codes[:, 1:] != codes[:, :-1]], axis=1)
                 bounds = np.concatenate([[0], np.cumsum(first.sum(axis=1))])
                 yield pa.RecordBatch.from_arrays(
-                    [words.take(pa.array(chosen)), batch.column("n").take(pa.array(chosen)), pa.array(own),
+                    [words.take(pa.array(chosen)), batch.column("n").take(pa.array(chosen)),
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(codes[first]))],
-                    ["word", "n", "own", "codes"],
+                    ["word", "n", "codes"],
                 )
 
 
@@ -102,12 +102,11 @@ def near_words(words: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """
     # With as many symbols as this, the shortest words have as many codes as there are words.
     n_symbols = max(4, int(np.ceil(words.count() ** (1 / min_chars))))
-    reduced = write_and_reload(
-        words.select("word", "n").mapInArrow(lambda b: _reduced(b, n_symbols), "word string, n bigint, own bigint, codes array<bigint>"),
-        "spelling", "reduced",
+    reduced = lambda around: (
+        words.select("word", "n").mapInArrow(lambda b: _reduced(b, n_symbols, around), "word string, n bigint, codes array<bigint>")
+        .select("word", "n", F.explode("codes").alias("code"))
     )
-    vocabulary = reduced.select(F.col("own").alias("code"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    around = reduced.select("word", "n", F.explode("codes").alias("code"))
+    vocabulary, around = reduced(False).toDF("near", "near_n", "code"), reduced(True)
     # Most codes belong to no word; they go before the shuffle.
     around = mark_possible(around, vocabulary.select("code"), "code").where("possible").select("row.*")
     return around.join(vocabulary, "code").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")

@@ -7,12 +7,14 @@ pieces of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 18
+BATCH_BYTES = 8 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -35,6 +37,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``max_bytes`` of text, or one text where that is longer."""
+    for batch in batches:
+        n = max(1, min(batch.num_rows, batch.num_rows * max_bytes // max(1, batch.column("text").nbytes)))
+        for low in range(0, batch.num_rows, n):
+            yield batch.slice(low, n)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts of an Arrow column and the offsets that bound each; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
