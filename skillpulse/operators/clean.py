@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates, salary, text
+from .quantiles import quantiles
 
 # Experience labels as the job site writes them, and their English names.
 EXPERIENCE_LABELS = {
@@ -89,16 +90,11 @@ def missing_stats(raw: DataFrame) -> DataFrame:
 def filter_iqr(clean: DataFrame, column: str = "salary_numeric", multiplier: float = 1.5) -> DataFrame:
     """Rows whose value lies within ``multiplier`` IQRs of the quartiles (bounds included).
 
-    The quartiles are exact, interpolated percentiles taken in one global
-    aggregate; the one-row result is broadcast to every partition.
+    The quartiles are exact and interpolated; their one row is broadcast to
+    every partition.
     """
-    stats = clean.where(F.col(column).isNotNull()).agg(
-        F.percentile(F.col(column), [0.25, 0.75]).alias("__q")
-    )
-    stats = stats.select(
-        (F.col("__q")[0] - multiplier * (F.col("__q")[1] - F.col("__q")[0])).alias("__lo"),
-        (F.col("__q")[1] + multiplier * (F.col("__q")[1] - F.col("__q")[0])).alias("__hi"),
-    )
+    reach = multiplier * (F.col("q3") - F.col("q1"))
+    stats = quantiles(clean, column, {"q1": 0.25, "q3": 0.75}).select((F.col("q1") - reach).alias("__lo"), (F.col("q3") + reach).alias("__hi"))
     return (
         clean.where(F.col(column).isNotNull())
         .crossJoin(F.broadcast(stats))

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .quantiles import quantiles, value_places
 from .skills import explode_skills
 
 EXPERIENCE_LEVELS = {"No experience": 0, "1-3 years": 1, "3-6 years": 2, "6+ years": 3}
@@ -145,10 +146,8 @@ def tfidf_dense(docs: DataFrame, vocab: Sequence[tuple[str, float]], text_column
 
 def category_codes(df: DataFrame, column: str) -> DataFrame:
     """0-based code of each distinct value in code-point order (null is the value 'nan')."""
-    values = df.select(F.coalesce(F.col(column), F.lit("nan")).alias("value")).distinct()
-    # One row per distinct category value: a small domain.
-    w = Window.orderBy("value")
-    return values.select("value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    values = df.select(F.coalesce(F.col(column), F.lit("nan")).alias("category"))
+    return value_places(values, "category").select("value", (F.col("rank") - 1).cast("int").alias("code"))
 
 
 def label_encode(clean: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
@@ -156,7 +155,7 @@ def label_encode(clean: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> Da
     for c in columns:
         codes = category_codes(clean, c).withColumnRenamed("value", f"__v_{c}").withColumnRenamed("code", f"{c}_encoded")
         out = out.withColumn(f"__v_{c}", F.coalesce(F.col(c), F.lit("nan"))).join(
-            F.broadcast(codes), f"__v_{c}", "left"
+            codes, f"__v_{c}", "left"
         ).drop(f"__v_{c}")
     return out
 
@@ -176,8 +175,9 @@ def one_hot(clean: DataFrame, columns: Sequence[str] = ONE_HOT_COLUMNS) -> DataF
 def scale_numeric(clean: DataFrame, columns: Sequence[str] = SCALE_COLUMNS, method: str = "standard",
                   suffix: str = "_scaled") -> DataFrame:
     """Median fill, then z-score with population deviation (or min-max); constant columns give 0."""
-    medians = clean.agg(*[F.median(c).alias(f"__med_{i}") for i, c in enumerate(columns)])
-    filled = clean.crossJoin(F.broadcast(medians)).withColumns({
+    medians = [quantiles(clean, c, {f"__med_{i}": 0.5}).drop("n") for i, c in enumerate(columns)]
+    # Every table of medians is a single row.
+    filled = reduce(lambda df, median: df.crossJoin(F.broadcast(median)), medians, clean).withColumns({
         f"__f_{i}": F.coalesce(F.col(c).cast("double"), F.col(f"__med_{i}")) for i, c in enumerate(columns)
     })
     stats = filled.agg(*[

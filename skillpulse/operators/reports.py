@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import salary as salary_fn
+from .quantiles import quantiles
 
 # The eleven weekly measures compared in the correlation report.
 CORRELATION_MEASURES = [
@@ -15,6 +16,7 @@ CORRELATION_MEASURES = [
     "employer_score", "geo_score", "growth_score", "competition_score", "demand_index",
 ]
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SHARE_DIMENSIONS = {"city": "city_clean", "experience": "experience_clean", "schedule": "schedule",
                     "employment": "employment"}
 
@@ -52,18 +54,10 @@ def salary_box_stats(clean: DataFrame, group: str = "experience_clean", floor: f
     (one row per group) are joined back to find the whisker extremes.
     """
     base = clean.withColumn("__s", salary_fn.parse_salary("salary")).where(F.col("__s") > floor)
-    stats = base.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("__s", [0.25, 0.5, 0.75]).alias("__q"),
-        F.avg("__s").alias("mean"),
-        F.stddev_samp("__s").alias("sd"),
-    ).where(F.col("n") >= min_rows)
-    stats = stats.select(
-        group, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"),
-        "mean", "sd",
-    )
+    moments = base.groupBy(F.col(group).alias("__g")).agg(F.avg("__s").alias("mean"), F.stddev_samp("__s").alias("sd"))
+    keyed = quantiles(base, "__s", QUARTILES, [group]).where(F.col("n") >= min_rows).withColumnRenamed(group, "__k")
+    keyed = keyed.join(moments, F.col("__k").eqNullSafe(F.col("__g"))).drop("__g")
     iqr = F.col("q3") - F.col("q1")
-    keyed = stats.withColumnRenamed(group, "__k")
     within = base.join(keyed, base[group].eqNullSafe(keyed["__k"])).where(
         (F.col("__s") >= F.col("q1") - 1.5 * iqr) & (F.col("__s") <= F.col("q3") + 1.5 * iqr)
     )
@@ -77,6 +71,12 @@ def salary_box_stats(clean: DataFrame, group: str = "experience_clean", floor: f
     )
 
 
+def salary_by_experience_city(clean: DataFrame, floor: float = 50_000) -> DataFrame:
+    """Quartiles of the parsed salaries above ``floor`` for each city and experience level that has any."""
+    paid = clean.select(F.col("city_clean").alias("city"), "experience_clean", salary_fn.parse_salary("salary").alias("parsed_salary"))
+    return quantiles(paid.where((F.col("parsed_salary") > floor) & F.col("city").isNotNull()), "parsed_salary", QUARTILES, ["city", "experience_clean"])
+
+
 def city_map_points(clean: DataFrame, geo: DataFrame) -> DataFrame:
     """Vacancies per known city with coordinates, share of the matched total and a bubble size."""
     counts = clean.where(F.col("city_clean").isNotNull()).groupBy(F.col("city_clean").alias("city")).agg(

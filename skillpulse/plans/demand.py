@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clean as clean_ops
 from ..operators import demand as demand_ops
+from ..operators import rules
 from ..operators import skills as skill_ops
 from ..sources.writer import write_and_reload
 from . import inputs
@@ -124,6 +125,16 @@ def employer_skill_share(spark: SparkSession, folder: str, min_vacancies: int =
     return skill_ops.employer_skill_share(inputs.with_skills(spark, folder), min_vacancies)
 
 
+def skill_rules(spark: SparkSession, folder: str, min_support: float = 0.002, min_confidence: float = 0.2) -> DataFrame:
+    """Which skill employers ask for next to those a candidate has."""
+    return rules.skill_rules(inputs.with_skills(spark, folder), min_support, min_confidence)
+
+
+def skill_salary_premium(spark: SparkSession, folder: str, min_frequency: int = 10) -> DataFrame:
+    """What each skill is worth at equal experience."""
+    return rules.skill_salary_premium(inputs.with_skills(spark, folder), min_frequency)
+
+
 def market_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One row of headline market figures."""
     clean = inputs.clean(spark, folder)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import history
 from ..session import new_run_dir
 from ..sources import current, landing, tables, vacancies
-from ..sources.writer import write_table
+from ..sources.writer import write_and_reload, write_table
 from ..streaming import jobs as stream_jobs
 from . import inputs
 
@@ -39,6 +40,20 @@ def latest_postings(spark: SparkSession, folder: str) -> DataFrame:
     return current.merge_latest(spark, table, tables.read_table(spark, folder, "postings"))
 
 
+def vacancy_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each vacancy with the time it was valid, stored as the history table."""
+    return write_and_reload(history.vacancy_history(tables.read_table(spark, folder, "postings")), "vacancy_history", "vacancy_history")
+
+
+def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each vacancy was seen; also stores the list of vacancies still to fetch."""
+    run = new_run_dir(spark, "crawl_coverage")
+    landed = [tables.read_table(spark, folder, name) for name in ("search_hits", "vacancy_details", "postings")]
+    coverage = write_and_reload(history.crawl_coverage(*landed), "crawl_coverage", "coverage", run)
+    write_table(history.vacancies_to_fetch(coverage), f"{run}/to_fetch")
+    return coverage
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One input table as a stream of its files, whether it is a folder of part files or a single file."""
     table = tables.read_table(spark, folder, name)
@@ -98,3 +113,32 @@ FROM (
   FROM postings WHERE vacancy_id IS NOT NULL)
 WHERE rn = 1
 """
+
+VACANCY_HISTORY_SQL = """
+WITH fetches AS (
+  SELECT DISTINCT ON (vacancy_id, fetched_at) *,
+         struct_pack(a := title, b := salary, c := city, d := employer, e := publish_date, f := requirements, g := responsibilities,
+                     h := schedule, i := experience, j := employment, k := url, l := job_category) AS content
+  FROM postings WHERE vacancy_id IS NOT NULL),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR content IS DISTINCT FROM lag(content) OVER w AS is_new
+  FROM fetches WINDOW w AS (PARTITION BY vacancy_id ORDER BY fetched_at)),
+numbered AS (
+  SELECT *, CAST(sum(CAST(is_new AS INT)) OVER (PARTITION BY vacancy_id ORDER BY fetched_at) AS INT) AS version FROM marked),
+versions AS (
+  SELECT vacancy_id, version, min(fetched_at) AS valid_from, count(*) AS fetches, any_value(content) AS r FROM numbered GROUP BY 1, 2)
+SELECT vacancy_id, version, valid_from, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current, fetches,
+       r.a, r.b, r.c, r.d, r.e, r.f, r.g, r.h, r.i, r.j, r.k, r.l
+FROM versions WINDOW w AS (PARTITION BY vacancy_id ORDER BY version)
+"""
+
+CRAWL_COVERAGE_SQL = """
+WITH ids AS (
+  SELECT unnest(items).id AS id, fetched_at, 1 AS s, 0 AS d, 0 AS r FROM search_hits
+  UNION ALL SELECT id, fetched_at, 0, 1, 0 FROM vacancy_details
+  UNION ALL SELECT CAST(vacancy_id AS VARCHAR), fetched_at, 0, 0, 1 FROM postings),
+n AS (SELECT CASE WHEN regexp_full_match(id, '[0-9]+') THEN TRY_CAST(id AS BIGINT) END AS vacancy_id, * FROM ids)
+SELECT vacancy_id, CAST(sum(s) AS BIGINT) AS search_items, CAST(sum(d) AS BIGINT) AS detail_records, CAST(sum(r) AS BIGINT) AS raw_rows,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM n GROUP BY 1
+"""

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import demand as demand_ops
+from ..operators import clean as clean_ops
 from ..operators import explain
 from ..operators import features as feat
 from ..operators import metrics
 from ..operators import models
+from ..operators import neighbours
+from ..operators import skills
 from ..session import ensure_checkpoint_dir, new_run_dir
-from ..sources.writer import write_table
+from ..sources import current
+from ..sources.tables import read_table
+from ..sources.writer import write_and_reload, write_table
 from . import inputs
 
 TFIDF_FEATURES = 50
@@ -421,6 +426,20 @@ def svm_classifier(spark: SparkSession, folder: str, n_components: int = 200, ga
                                    "f1_weighted": round(scores["f1_weighted"], 4)}], CLASSIFICATION_SCHEMA)
 
 
+def knn_classifier_exact(spark: SparkSession, folder: str, n_flags: int = 30) -> DataFrame:
+    """The profession that the five most similar other vacancies have, by their commonest skills."""
+    latest = clean_ops.clean_vacancies(current.merge_latest(spark, new_run_dir(spark, "knn_classifier") + "/current", read_table(spark, folder, "postings")))
+    named = write_and_reload(
+        skills.extract_skills(latest, inputs.terms(spark, folder)).select("vacancy_id", "job_category", "skills"), "knn_classifier", "skills"
+    )
+    vocabulary = feat.top_skill_vocabulary(named, n_flags)
+    rows = named.select(
+        F.col("vacancy_id").alias("id"), F.col("job_category").alias("own_label"),
+        F.when(F.col("job_category") != "", F.col("job_category")).alias("label"), neighbours.bit_pattern("skills", vocabulary).alias("pattern"),
+    )
+    return neighbours.vote(rows, len(vocabulary)).select(F.col("id").alias("vacancy_id"), F.col("own_label").alias("label"), "prediction", "votes", "farthest")
+
+
 def vacancy_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features vector, label and split of every vacancy row, with or without a label."""
     table, _, _ = vacancy_table(spark, folder, labeled_only=False)

@@ -22,6 +22,11 @@ def salary_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reports.salary_box_stats(inputs.clean(spark, folder))
 
 
+def salary_by_experience_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary quartiles for each city and experience level."""
+    return reports.salary_by_experience_city(inputs.clean(spark, folder))
+
+
 def city_map_points(spark: SparkSession, folder: str) -> DataFrame:
     return reports.city_map_points(inputs.clean(spark, folder), tables.read_table(spark, folder, "city_geo"))
 
@@ -125,3 +130,14 @@ WITH v AS (
 c AS (SELECT dimension, value, count(*) AS vacancies FROM v WHERE value IS NOT NULL GROUP BY 1, 2)
 SELECT dimension, value, vacancies, 100.0 * vacancies / sum(vacancies) OVER (PARTITION BY dimension) AS pct FROM c
 """
+
+SALARY_BY_EXPERIENCE_CITY_SQL = f"""
+WITH s AS (
+  SELECT trim(city) AS city, CASE experience WHEN 'Нет опыта' THEN 'No experience' WHEN 'От 1 года до 3 лет' THEN '1-3 years'
+         WHEN 'От 3 до 6 лет' THEN '3-6 years' WHEN 'Более 6 лет' THEN '6+ years' ELSE 'Unknown' END AS experience_clean,
+         {_PARSED_SALARY} AS salary
+  FROM postings)
+SELECT city, experience_clean, count(*) AS n, quantile_cont(salary, 0.25) AS q1, quantile_cont(salary, 0.5) AS median,
+       quantile_cont(salary, 0.75) AS q3
+FROM s WHERE salary > 50000 AND city IS NOT NULL GROUP BY 1, 2
+"""

@@ -17,6 +17,9 @@ CASES = {
     "classify_title": (reports.classify_title, reports.CLASSIFY_TITLE_SQL),
     "category_shares": (reports.category_shares, reports.CATEGORY_SHARES_SQL),
     "read_vacancies": (ingest.read_vacancies, ingest.READ_VACANCIES_SQL),
+    "vacancy_history": (ingest.vacancy_history, ingest.VACANCY_HISTORY_SQL),
+    "crawl_coverage": (ingest.crawl_coverage, ingest.CRAWL_COVERAGE_SQL),
+    "salary_by_experience_city": (reports.salary_by_experience_city, reports.SALARY_BY_EXPERIENCE_CITY_SQL),
     "latest_postings": (ingest.latest_postings, ingest.LATEST_POSTINGS_SQL),
 }
 
