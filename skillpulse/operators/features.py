@@ -21,7 +21,7 @@ EXPERIENCE_LEVELS = {"No experience": 0, "1-3 years": 1, "3-6 years": 2, "6+ yea
 LABEL_COLUMNS = ["experience_clean", "city_clean", "employment", "schedule"]
 ONE_HOT_COLUMNS = ["experience_clean", "schedule"]
 SCALE_COLUMNS = ["salary_numeric", "text_length", "word_count"]
-TOKEN = r"(?U)\b\w\w+\b"
+TOKEN = r"(?U)\w\w+"
 
 
 def experience_features(clean: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def tfidf_vocabulary(docs: DataFrame, text_column: str = "clean_text", max_featu
     is tokenized once and the terms are shuffled once.  Only the chosen
     terms reach the driver.
     """
-    termed = with_terms(docs.select(text_column), text_column, "t").select(F.array_sort("t").alias("t"))
+    termed = with_terms(docs.select(text_column), text_column, "t").select(F.sort_array("t").alias("t"))
     n = docs.select(text_column).count()
     marked = F.transform("t", lambda x, i: F.struct(
         x.alias("term"), ((i == 0) | (F.col("t")[i - 1] != x)).cast("long").alias("first")))
@@ -91,10 +91,6 @@ def tfidf_vocabulary(docs: DataFrame, text_column: str = "clean_text", max_featu
     return vocab, n
 
 
-def _equals(value: str):
-    return lambda t: t == F.lit(value)
-
-
 def with_tfidf_weights(docs: DataFrame, vocab: Sequence[tuple[str, float]], text_column: str = "clean_text",
                        output: str = "__tfidf") -> DataFrame:
     """Add an array of (term, weight) structs per row, L2-normalized, weight > 0 only.
@@ -107,11 +103,12 @@ def with_tfidf_weights(docs: DataFrame, vocab: Sequence[tuple[str, float]], text
         return docs.withColumn(output, F.array().cast("array<struct<term:string,weight:double>>"))
     terms = [v for v, _ in vocab]
     staged = with_terms(docs, text_column).withColumn("__known", F.filter("__terms", lambda t: t.isin(terms))) \
-        .drop("__terms")
-    staged = staged.withColumn("__raw", F.array(*[
-        F.struct(F.lit(v).alias("term"), (F.size(F.filter("__known", _equals(v))) * idf).alias("w"))
-        for v, idf in vocab
-    ]))
+        .drop("__terms").withColumn("__named", F.sort_array(F.array_distinct("__known")))
+    # Only terms that the row holds are counted, not the whole vocabulary.
+    idf = F.create_map(*[F.lit(x) for pair in vocab for x in pair])
+    staged = staged.withColumn("__raw", F.transform("__named", lambda v: F.struct(
+        v.alias("term"), (F.size(F.filter("__known", lambda t: t == v)) * F.element_at(idf, v)).alias("w")
+    )))
     staged = staged.withColumn("__norm", F.sqrt(F.aggregate(
         "__raw", F.lit(0.0), lambda acc, x: acc + x.getField("w") * x.getField("w")
     )))
@@ -120,7 +117,7 @@ def with_tfidf_weights(docs: DataFrame, vocab: Sequence[tuple[str, float]], text
                                                 F.try_divide(x.getField("w"), F.col("__norm")).alias("weight"))),
         lambda x: x.getField("weight") > 0,
     )
-    return staged.withColumn(output, weights).drop("__known", "__raw", "__norm")
+    return staged.withColumn(output, weights).drop("__known", "__named", "__raw", "__norm")
 
 
 def tfidf(docs: DataFrame, max_features: int = 100, text_column: str = "clean_text") -> DataFrame:
@@ -175,9 +172,11 @@ def one_hot(clean: DataFrame, columns: Sequence[str] = ONE_HOT_COLUMNS) -> DataF
 def scale_numeric(clean: DataFrame, columns: Sequence[str] = SCALE_COLUMNS, method: str = "standard",
                   suffix: str = "_scaled") -> DataFrame:
     """Median fill, then z-score with population deviation (or min-max); constant columns give 0."""
-    medians = [quantiles(clean, c, {f"__med_{i}": 0.5}).drop("n") for i, c in enumerate(columns)]
-    # Every table of medians is a single row.
-    filled = reduce(lambda df, median: df.crossJoin(F.broadcast(median)), medians, clean).withColumns({
+    stacked = clean.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("x")) for i, c in enumerate(columns)])).alias("s"))
+    medians = quantiles(stacked.select("s.*"), "x", {"median": 0.5}, ["i"]).agg(*[
+        F.max(F.when(F.col("i") == i, F.col("median"))).alias(f"__med_{i}") for i in range(len(columns))
+    ])
+    filled = clean.crossJoin(F.broadcast(medians)).withColumns({
         f"__f_{i}": F.coalesce(F.col(c).cast("double"), F.col(f"__med_{i}")) for i, c in enumerate(columns)
     })
     stats = filled.agg(*[

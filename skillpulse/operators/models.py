@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier, LinearSVC, LogisticRegression, OneVsRest, RandomForestClassifier,
 )
@@ -22,7 +22,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from . import metrics
+from ..session import ensure_checkpoint_dir
+from . import features, metrics
 
 SEED = 42
 REGRESSORS = ["ridge", "random_forest", "gradient_boosting"]
@@ -185,6 +186,17 @@ def name_clusters(assigned: DataFrame, order_by: str = "avg_demand_index") -> Da
     return assigned.join(F.broadcast(ids), "raw_cluster").withColumn("cluster_label", label).drop("raw_cluster")
 
 
+def cluster_skills(profiles: DataFrame) -> DataFrame:
+    """Skills in k-means clusters of their standardized profiles, k by the elbow, named by mean demand."""
+    ensure_checkpoint_dir(profiles.sparkSession)
+    cols = ["total_vacancies", "avg_weekly_vacancies", "avg_salary", "high_demand_weeks", "avg_demand_index"]
+    table = assemble(features.scale_numeric(profiles, cols, suffix="_z"), [c + "_z" for c in cols]).checkpoint()
+    _, _, model = kmeans_elbow(table)
+    return name_clusters(model.transform(table).withColumnRenamed("prediction", "raw_cluster")).select(
+        "skill", "total_vacancies", "high_demand_weeks", "avg_weekly_vacancies", "avg_salary", "avg_demand_index", "cluster", "cluster_label"
+    )
+
+
 def feature_importance(model, feature_names: Sequence[str], top_n: int = 20):
     """(rank, feature, importance) rows of a tree model, ties by name; [] for linear models."""
     if not hasattr(model, "featureImportances"):
@@ -204,5 +216,3 @@ def save_model(model, feature_names: Sequence[str], path: str) -> str:
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
-
-__all__ = ["Pipeline"]

@@ -266,16 +266,7 @@ def compare_classifiers(spark: SparkSession, folder: str, names=models.CLASSIFIE
 
 def skill_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """k-means on standardized skill profiles, k by the elbow; write the k-means report."""
-    profiles = demand_ops.skill_profiles(inputs.levels(spark, folder))
-    cols = ["total_vacancies", "avg_weekly_vacancies", "avg_salary", "high_demand_weeks", "avg_demand_index"]
-    scaled = feat.scale_numeric(profiles.withColumn("vacancy_id", F.lit(None).cast("long")), cols, suffix="_z")
-    table = models.assemble(scaled, [c + "_z" for c in cols]).checkpoint()
-    k, _, model = models.kmeans_elbow(table)
-    assigned = model.transform(table).withColumnRenamed("prediction", "raw_cluster")
-    named = models.name_clusters(assigned).select(
-        "skill", "total_vacancies", "high_demand_weeks", "avg_weekly_vacancies", "avg_salary", "avg_demand_index",
-        "cluster", "cluster_label",
-    )
+    named = models.cluster_skills(demand_ops.skill_profiles(inputs.levels(spark, folder)))
     run = new_run_dir(spark, "skill_clusters")
     write_table(named.coalesce(1), f"{run}/kmeans_skills", fmt="csv")
     return named

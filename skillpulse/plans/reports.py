@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clean as clean_ops
-from ..operators import reports
+from ..operators import demand, reports, timeseries
+from ..operators.models import cluster_skills
+from ..session import new_run_dir
+from ..sources import reports as stored
 from ..sources import tables
+from ..sources.writer import write_and_reload
 from . import inputs
 
 
@@ -63,6 +67,19 @@ def salary_zscore(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the skill reports, then read them back as one row for each skill."""
+    run = new_run_dir(spark, "reports")
+    # All reports start from the weekly table, which is derived once.
+    weekly = write_and_reload(inputs.weekly(spark, folder), "reports", "weekly_demand", run)
+    levels = write_and_reload(demand.demand_level(demand.demand_index(weekly)), "reports", "demand_level", run)
+    stored.write_report(demand.skill_trends(levels), run, "skill_trends")
+    stored.write_report(timeseries.stationarity(weekly), run, "stationarity")
+    stored.write_report(cluster_skills(demand.skill_profiles(levels)), run, "skill_clusters")
+    stored.write_report(timeseries.backtest_baselines(levels), run, "forecast_backtest_baselines")
+    return stored.read_reports(spark, run)
+
+
 def classify_title(spark: SparkSession, folder: str) -> DataFrame:
     rules = tables.title_rules(tables.read_table(spark, folder, "title_rules"))
     return reports.classify_titles(tables.read_table(spark, folder, "postings"), rules)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .checked import SchemaMismatch, read_checked
+
 RAW_SCHEMA = T.StructType([
     T.StructField("vacancy_id", T.LongType()),
     *[T.StructField(c, T.StringType()) for c in [
@@ -17,17 +19,6 @@ FETCHED_AT = T.StructField("fetched_at", T.TimestampNTZType())
 CORRUPT = "_corrupt_record"
 
 
-class SchemaMismatch(ValueError):
-    """The stored columns differ from the raw vacancy schema."""
-
-
-def _check_columns(df: DataFrame, expected: T.StructType) -> None:
-    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name != "fetched_at"]
-    want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
-    if got != want:
-        raise SchemaMismatch(f"raw vacancy columns {got} do not match {want}")
-
-
 def empty_to_null(df: DataFrame) -> DataFrame:
     """Empty text cells become null; white space only is kept."""
     return df.select(*[
@@ -40,7 +31,8 @@ def empty_to_null(df: DataFrame) -> DataFrame:
 def read_vacancies(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw vacancies with the fixed 13-column schema (plus ``fetched_at`` when stored).
 
-    Parquet files must carry exactly these columns and types; CSV files are
+    Every Parquet file must carry exactly these columns and types (see
+    ``read_checked``); CSV files are
     read with the schema, a header and quoted multi-line cells, and rows
     that do not parse keep their text in ``_corrupt_record``.
     """
@@ -60,9 +52,7 @@ def read_vacancies(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         if header != expected and header != [f.name for f in RAW_SCHEMA.fields]:
             raise SchemaMismatch(f"CSV header {header} does not match the raw vacancy layout")
         return empty_to_null(df)
-    df = spark.read.parquet(path)
-    _check_columns(df, RAW_SCHEMA)
-    return empty_to_null(df)
+    return empty_to_null(read_checked(spark, path, RAW_SCHEMA, T.StructType([FETCHED_AT])))
 
 
 def schema_violations(raw: DataFrame) -> DataFrame:
