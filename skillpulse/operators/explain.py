@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,6 +163,41 @@ def linear_shapley(model, rows: DataFrame, background: DataFrame, feature_names:
     return arr.select(key, F.explode(entries).alias("e")).select(key, "e.feature", "e.value", "e.phi")
 
 
+def sampled_shapley(model, rows: DataFrame, background: DataFrame, feature_names: Sequence[str], orders: int = 20,
+                    key: str = "row_key", features: str = "features", seed: int = 42) -> DataFrame:
+    """Shapley values of any model that predicts numbers, from sampled feature orders.
+
+    Each order starts at a row of the background and takes over the features
+    of the explained row one by one; a feature's value is the mean change of
+    the prediction when its turn comes.  Every second order is the reverse of
+    the one before, which halves the noise.  A row's values add up to its
+    prediction minus the mean prediction of the background rows used.  The
+    model itself runs as any MLlib model does, on rows spread over the cluster.
+    """
+    names, draw = list(feature_names), np.random.default_rng(seed)
+    start = [r[0].toArray().tolist() for r in background.select(features).limit(orders).collect()]
+    plans = []
+    for i in range(orders):
+        order = plans[-1][0][::-1] if i % 2 else draw.permutation(len(names)).tolist()
+        plans.append((order, start[i % len(start)]))
+    # One row for each sampled order.
+    plan = rows.sparkSession.createDataFrame(plans, "turns array<int>, start array<double>").withColumn("plan", F.monotonically_increasing_id())
+    mixed = F.transform("start", lambda x, i: F.when(F.array_position(F.col("turns"), i) <= F.col("step"), F.col("x")[i]).otherwise(x))
+    states = (
+        rows.select(F.col(key).cast("string").alias(key), vector_to_array(features).alias("x")).crossJoin(F.broadcast(plan))
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(len(names)))).alias("step"))
+        .select(key, "plan", "step", "turns", "x", array_to_vector(mixed).alias(features))
+    )
+    scored = model.transform(states).select(key, "plan", F.struct("step", "prediction").alias("at"), "turns", "x")
+    changes = scored.groupBy(key, "plan").agg(F.sort_array(F.collect_list("at"))["prediction"].alias("p"), F.first("turns").alias("turns"), F.first("x").alias("x"))
+    turn = F.posexplode("turns").alias("place", "i")
+    return (
+        changes.select(key, "p", "x", turn)
+        .groupBy(key, "i").agg(F.first(F.col("x")[F.col("i")]).alias("value"), F.avg(F.col("p")[F.col("place") + 1] - F.col("p")[F.col("place")]).alias("phi"))
+        .select(key, F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1).alias("feature"), "value", "phi")
+    )
+
+
 def background_sample(rows: DataFrame, n: int = 100, seed: int = 42, key: str = "row_key") -> DataFrame:
     """A seeded sample of exactly ``n`` rows (fewer if the table is smaller): a hash order, top n."""
     return rows.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key))).orderBy("__h").limit(n).drop("__h")

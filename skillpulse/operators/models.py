@@ -8,8 +8,10 @@ against floors rather than exact values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -26,6 +28,7 @@ from ..session import ensure_checkpoint_dir
 from . import features, metrics
 
 SEED = 42
+T = TypeVar("T")
 REGRESSORS = ["ridge", "random_forest", "gradient_boosting"]
 CLASSIFIERS = ["logistic", "random_forest", "gradient_boosting"]
 
@@ -112,16 +115,26 @@ def class_scores(model, df: DataFrame, labels: Sequence[str], label: str) -> tup
     return {"accuracy": w["accuracy"] if w else None, "f1_weighted": w["f1"] if w else None}, pred
 
 
+def run_together(jobs: Sequence[Callable[[], T]], threads: int = 8) -> list[T]:
+    """Results of independent jobs, several of which run at once.
+
+    A fit on a small table is a long row of short Spark jobs, so one alone leaves most cores idle.
+    """
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
 def fit_classifiers(train: DataFrame, test: DataFrame, labels: Sequence[str], label: str,
                     names: Sequence[str] = CLASSIFIERS):
     n = train.count()
-    out = {}
-    for name in names:
+
+    def fit(name: str) -> tuple:
         model = classifier(name, n).fit(train)
         train_s, _ = class_scores(model, train, labels, label)
         test_s, test_pred = class_scores(model, test, labels, label)
-        out[name] = (model, train_s, test_s, test_pred)
-    return out
+        return model, train_s, test_s, test_pred
+
+    return dict(zip(names, run_together([partial(fit, name) for name in names])))
 
 
 def margin_probabilities(margins: Column, labels: Sequence[str]) -> Column:
@@ -157,8 +170,7 @@ def kmeans_elbow(df: DataFrame, ks: Sequence[int] = range(2, 9), restarts: int =
         model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-4, featuresCol="features").fit(df)
         return k, seed, model.summary.trainingCost, model
 
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        results = list(pool.map(fit, jobs))
+    results = run_together([partial(fit, job) for job in jobs], threads)
     best = {}
     for k, seed, cost, model in results:
         if k not in best or cost < best[k][0] - 1e-12:

@@ -11,7 +11,7 @@ from ..sources import tables
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_ops.clean_vacancies(tables.read_table(spark, folder, "postings"))
+    return clean_ops.clean_vacancies(tables.spread(tables.read_table(spark, folder, "postings")))
 
 
 def terms(spark: SparkSession, folder: str) -> list[tuple[str, str]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,13 +16,15 @@ from ..operators import demand as demand_ops
 from ..operators import clean as clean_ops
 from ..operators import explain
 from ..operators import features as feat
+from ..operators import forecasting
 from ..operators import metrics
 from ..operators import models
 from ..operators import neighbours
+from ..operators import profession
 from ..operators import skills
 from ..session import ensure_checkpoint_dir, new_run_dir
-from ..sources import current
-from ..sources.tables import read_table
+from ..sources import current, landing
+from ..sources.tables import read_table, title_rules
 from ..sources.writer import write_and_reload, write_table
 from . import inputs
 
@@ -96,11 +99,16 @@ def shapley_summary(spark: SparkSession, folder: str, max_display: int = 20) ->
     return explain.shapley_summary(tree_shapley(spark, folder), max_display)
 
 
-def model_shapley(spark: SparkSession, folder: str) -> DataFrame:
-    """Shapley values of the ridge demand model against a 100-row training background."""
+def model_shapley(spark: SparkSession, folder: str, name: str = "ridge") -> DataFrame:
+    """Shapley values of a demand model against a 100-row training background.
+
+    A linear model has a closed form; for any other, feature orders are sampled.
+    """
     train, _ = _split(demand_table(spark, folder))
-    model = models.regressor("ridge", train).fit(train)
+    model = models.regressor(name, train).fit(train)
     background = explain.background_sample(train, 100)
+    if not hasattr(model, "coefficients"):
+        return explain.sampled_shapley(model, train, background, demand_ops.DEMAND_FEATURES)
     return explain.linear_shapley(model, train, background, demand_ops.DEMAND_FEATURES)
 
 
@@ -223,24 +231,50 @@ def score_vacancies(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("vacancy_id", F.col("prediction_name").alias("prediction"), "probabilities")
 
 
+def score_search_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the profession model, save it, load it back, and predict the profession of every landed search item."""
+    path = new_run_dir(spark, "score_search_hits") + "/profession_pipeline"
+    profession.fit_profession_pipeline(inputs.with_skills(spark, folder)).write().save(path)
+    rules = title_rules(read_table(spark, folder, "title_rules"))
+    items = clean_ops.clean_vacancies(landing.flatten_search_hits(read_table(spark, folder, "search_hits"), rules))
+    scored = profession.score(models.load_model(path), skills.extract_skills(items, inputs.terms(spark, folder)))
+    return scored.select("page_id", "position", "vacancy_id", F.col("predicted").alias("prediction"), "probability")
+
+
+def next_week_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Every skill's demand index in the coming week; stores the forecasts, the trial and the model."""
+    ensure_checkpoint_dir(spark)
+    run = new_run_dir(spark, "next_week_demand")
+    indexed = write_and_reload(inputs.indexed(spark, folder), "next_week_demand", "demand_index", run)
+    forecasts, trial, model = forecasting.forecast_next_week(indexed)
+    models.save_model(model, forecasting.INPUTS, f"{run}/model")
+    forecasts = write_and_reload(forecasts, "next_week_demand", "forecasts", run)
+    # The trial is a single row.
+    return forecasts.crossJoin(F.broadcast(write_and_reload(trial, "next_week_demand", "trial", run)))
+
+
 def stratified_cv(spark: SparkSession, folder: str, folds: int = 5, names=("logistic",)) -> DataFrame:
     """Stratified folds of all labeled vacancies; weighted F1 per fold plus mean and deviation."""
     table, _, labels = vacancy_table(spark, folder)
     return cross_validate(spark, table, labels, folds, names)
 
 
+def fold_score(folded: DataFrame, fold: int, labels: list[str], name: str, params: dict | None = None) -> float:
+    """Weighted F1 on one fold of a classifier fitted on all others."""
+    fit_rows = folded.where(F.col("fold") != fold)
+    model = models.classifier(name, fit_rows.count(), params=params).fit(fit_rows)
+    return models.class_scores(model, folded.where(F.col("fold") == fold), labels, "job_category")[0]["f1_weighted"]
+
+
 def cross_validate(spark: SparkSession, table: DataFrame, labels: list[str], folds: int, names) -> DataFrame:
     """Fit each named classifier on every fold's complement and score it on the fold."""
     folded = feat.stratified_folds(table, "job_category", folds, 42, key_columns=["row_key"]).checkpoint()
+    tried = [(name, k) for name in names for k in range(folds)]
+    found = dict(zip(tried, models.run_together([partial(fold_score, folded, k, labels, name) for name, k in tried])))
     rows = []
     for name in names:
-        scores = []
-        for k in range(folds):
-            fit_rows, val_rows = folded.where(F.col("fold") != k), folded.where(F.col("fold") == k)
-            model = models.classifier(name, fit_rows.count()).fit(fit_rows)
-            s, _ = models.class_scores(model, val_rows, labels, "job_category")
-            scores.append(s["f1_weighted"])
-            rows.append({"model": name, "fold": k + 1, "f1_weighted": s["f1_weighted"], "f1_std": None})
+        scores = [found[name, k] for k in range(folds)]
+        rows += [{"model": name, "fold": k + 1, "f1_weighted": score, "f1_std": None} for k, score in enumerate(scores)]
         mean = sum(scores) / len(scores)
         std = (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5
         rows.append({"model": name, "fold": -1, "f1_weighted": mean, "f1_std": std})
@@ -316,14 +350,8 @@ def tune_classifier(spark: SparkSession, folder: str, model: str = "random_fores
     table, _, labels = vacancy_table(spark, folder)
     train, _ = _split(table)
     folded = feat.stratified_folds(train, "job_category", cv, seed, key_columns=["row_key"]).checkpoint()
-    results = []
-    for params in settings:
-        scores = []
-        for k in range(cv):
-            fit_rows, val_rows = folded.where(F.col("fold") != k), folded.where(F.col("fold") == k)
-            est = models.classifier(model, fit_rows.count(), params=params).fit(fit_rows)
-            scores.append(models.class_scores(est, val_rows, labels, "job_category")[0]["f1_weighted"])
-        results.append((json.dumps(params, sort_keys=True), sum(scores) / len(scores), params))
+    scores = models.run_together([partial(fold_score, folded, k, labels, model, params) for params in settings for k in range(cv)])
+    results = [(json.dumps(params, sort_keys=True), sum(scores[i * cv : (i + 1) * cv]) / cv, params) for i, params in enumerate(settings)]
     best = max(range(len(results)), key=lambda i: (results[i][1], -i))
     models.classifier(model, train.count(), params=results[best][2]).fit(train)
     return spark.createDataFrame(

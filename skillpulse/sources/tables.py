@@ -15,6 +15,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The same rows over all cores, if they come in fewer parts than there are cores.
+
+    Text work on a small file would otherwise run in one task.  A large table
+    has parts enough and isn't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def skill_terms(terms_df: DataFrame) -> list[tuple[str, str]]:
     """(term, skill) pairs of the skill dictionary, lower-cased terms, fixed order."""
     # Written by hand and turned into expressions, so it is read whole; it doesn't grow with the data.
