@@ -28,6 +28,7 @@ from ..session import ensure_checkpoint_dir
 from . import features, metrics
 
 SEED = 42
+ROWS_PER_PART = 20_000
 T = TypeVar("T")
 REGRESSORS = ["ridge", "random_forest", "gradient_boosting"]
 CLASSIFIERS = ["logistic", "random_forest", "gradient_boosting"]
@@ -115,6 +116,14 @@ def class_scores(model, df: DataFrame, labels: Sequence[str], label: str) -> tup
     return {"accuracy": w["accuracy"] if w else None, "f1_weighted": w["f1"] if w else None}, pred
 
 
+def compact(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The same rows in one part for every ``ROWS_PER_PART``, if they have more parts than that.
+
+    Training starts thousands of short jobs, and tiny tasks cost more than the work in them.
+    """
+    return rows.coalesce(max(1, -(-n_rows // ROWS_PER_PART)))
+
+
 def run_together(jobs: Sequence[Callable[[], T]], threads: int = 8) -> list[T]:
     """Results of independent jobs, several of which run at once.
 
@@ -127,6 +136,7 @@ def run_together(jobs: Sequence[Callable[[], T]], threads: int = 8) -> list[T]:
 def fit_classifiers(train: DataFrame, test: DataFrame, labels: Sequence[str], label: str,
                     names: Sequence[str] = CLASSIFIERS):
     n = train.count()
+    train = compact(train, n)
 
     def fit(name: str) -> tuple:
         model = classifier(name, n).fit(train)

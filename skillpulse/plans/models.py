@@ -262,7 +262,8 @@ def stratified_cv(spark: SparkSession, folder: str, folds: int = 5, names=("logi
 def fold_score(folded: DataFrame, fold: int, labels: list[str], name: str, params: dict | None = None) -> float:
     """Weighted F1 on one fold of a classifier fitted on all others."""
     fit_rows = folded.where(F.col("fold") != fold)
-    model = models.classifier(name, fit_rows.count(), params=params).fit(fit_rows)
+    n = fit_rows.count()
+    model = models.classifier(name, n, params=params).fit(models.compact(fit_rows, n))
     return models.class_scores(model, folded.where(F.col("fold") == fold), labels, "job_category")[0]["f1_weighted"]
 
 
