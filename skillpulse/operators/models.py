@@ -15,7 +15,7 @@ from typing import TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier, LinearSVC, LogisticRegression, OneVsRest, RandomForestClassifier,
+    GBTClassifier, LinearSVC, LogisticRegression, OneVsRest, RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import features, metrics
+from . import boosting, features, metrics
 
 SEED = 42
 ROWS_PER_PART = 20_000
@@ -109,13 +109,18 @@ def with_class_names(pred: DataFrame, labels: Sequence[str], index_col: str = "p
     return pred.withColumn(output, F.element_at(names, F.col(index_col).cast("int") + 1))
 
 
-def class_scores(model, df: DataFrame, labels: Sequence[str], label: str) -> tuple[dict, DataFrame]:
-    pred = with_class_names(model.transform(df), labels).select(F.col(label).alias("label"), F.col("predicted").alias("prediction"))
+def prediction_scores(predicted: DataFrame, labels: Sequence[str], label: str) -> tuple[dict, DataFrame]:
+    """Accuracy and weighted F1 of rows with a prediction, and their labels beside the predicted names."""
+    pred = with_class_names(predicted, labels).select(F.col(label).alias("label"), F.col("predicted").alias("prediction"))
     rows = {r["average"]: r for r in metrics.classification_metrics(pred).collect()}
     w = rows.get("weighted")
     return {"accuracy": w["accuracy"] if w else None, "f1_weighted": w["f1"] if w else None}, pred
 
 
+def class_scores(model, df: DataFrame, labels: Sequence[str], label: str) -> tuple[dict, DataFrame]:
+    return prediction_scores(model.transform(df), labels, label)
+
+
 def compact(rows: DataFrame, n_rows: int) -> DataFrame:
     """The same rows in one part for every ``ROWS_PER_PART``, if they have more parts than that.
 
@@ -133,18 +138,71 @@ def run_together(jobs: Sequence[Callable[[], T]], threads: int = 8) -> list[T]:
         return list(pool.map(lambda job: job(), jobs))
 
 
+def fit_without(rows: DataFrame, n_classes: int, left_out: Sequence[int | None], names: Sequence[str]) -> dict:
+    """A model of every name for each fold left out (None: all rows are used), as {(name, fold): model}.
+
+    Boosted models grow together; all others are independent fits.
+    """
+    def one(name: str, fold: int | None) -> dict:
+        kept = rows if fold is None else rows.where(F.col("fold") != fold)
+        n = kept.count()
+        return {(name, fold): classifier(name, n).fit(compact(kept, n))}
+
+    def boosted() -> dict:
+        used = F.array(*[F.lit(True) if fold is None else F.col("fold") != fold for fold in left_out])
+        fits = boosting.fit_together(rows.withColumn("used", used), n_classes, len(left_out))
+        return {("gradient_boosting", fold): model for fold, model in zip(left_out, fits)}
+
+    jobs = [boosted] if "gradient_boosting" in names else []
+    jobs += [partial(one, name, fold) for name in names if name != "gradient_boosting" for fold in left_out]
+    return {key: model for found in run_together(jobs) for key, model in found.items()}
+
+
 def fit_classifiers(train: DataFrame, test: DataFrame, labels: Sequence[str], label: str,
                     names: Sequence[str] = CLASSIFIERS):
-    n = train.count()
-    train = compact(train, n)
+    """Fit each named classifier; returns {name: (model, train scores, test scores, test predictions)}."""
+    fits = fit_without(train, len(labels), [None], names)
 
-    def fit(name: str) -> tuple:
-        model = classifier(name, n).fit(train)
-        train_s, _ = class_scores(model, train, labels, label)
+    def score(name: str) -> tuple:
+        model = fits[name, None]
         test_s, test_pred = class_scores(model, test, labels, label)
-        return model, train_s, test_s, test_pred
+        return model, class_scores(model, train, labels, label)[0], test_s, test_pred
+
+    return dict(zip(names, run_together([partial(score, name) for name in names])))
+
+
+class JoinedForests:
+    """Forests grown apart that vote as one, each with the weight of its trees."""
+
+    def __init__(self, parts: Sequence[RandomForestClassificationModel]):
+        self.parts = list(parts)
+
+    def votes(self, rows: DataFrame) -> DataFrame:
+        """Add the class shares of every part as arrays votes_0, votes_1 and so on."""
+        for i, part in enumerate(self.parts):
+            quiet = part.copy().setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"votes_{i}")
+            rows = quiet.transform(rows).withColumn(f"votes_{i}", vector_to_array(f"votes_{i}"))
+        return rows
+
+    def prediction(self, n_parts: int) -> Column:
+        """Class with the most votes in the first ``n_parts`` parts; ties go to the first class."""
+        total = F.transform(F.col("votes_0"), lambda v: v * self.parts[0].getNumTrees)
+        for i in range(1, n_parts):
+            trees = self.parts[i].getNumTrees
+            total = F.zip_with(total, F.col(f"votes_{i}"), lambda t, v: t + v * trees)
+        return (F.array_position(total, F.array_max(total)) - 1).cast("double")
+
+
+def forest_parts(sizes: Sequence[int]) -> list[int]:
+    """Trees to add for each of the growing forest sizes."""
+    sizes = sorted(set(sizes))
+    return [size - before for before, size in zip([0, *sizes], sizes)]
+
 
-    return dict(zip(names, run_together([partial(fit, name) for name in names])))
+def fit_forest_part(rows: DataFrame, trees: int, number: int, params: dict) -> RandomForestClassificationModel:
+    """Part ``number`` of a forest: its own seed, so that parts differ."""
+    n = rows.count()
+    return classifier("random_forest", n, params={**params, "numTrees": trees}).setSeed(SEED + number).fit(compact(rows, n))
 
 
 def margin_probabilities(margins: Column, labels: Sequence[str]) -> Column:

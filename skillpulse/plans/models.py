@@ -183,7 +183,8 @@ def vacancy_table(spark: SparkSession, folder: str, labeled_only: bool = True, s
     on labeled rows.  The table is checkpointed because several fits reuse it.
     """
     ensure_checkpoint_dir(spark)
-    ws = inputs.with_skills(spark, folder)
+    # Vocabularies, codes and the split each read these rows again.
+    ws = write_and_reload(inputs.with_skills(spark, folder), "vacancy_table", "skills")
     labeled = ws.where(F.col("job_category").isNotNull() & (F.col("job_category") != ""))
     base = labeled if labeled_only else ws
     vocab = feat.top_skill_vocabulary(labeled, 30)
@@ -267,36 +268,47 @@ def fold_score(folded: DataFrame, fold: int, labels: list[str], name: str, param
     return models.class_scores(model, folded.where(F.col("fold") == fold), labels, "job_category")[0]["f1_weighted"]
 
 
+def fold_scores(folded: DataFrame, fits: dict, labels: list[str], folds: int, names) -> dict[str, list[float]]:
+    """Weighted F1 of every model on the fold that it has not seen."""
+    def score(name: str, fold: int) -> float:
+        return models.class_scores(fits[name, fold], folded.where(F.col("fold") == fold), labels, "job_category")[0]["f1_weighted"]
+
+    found = models.run_together([partial(score, name, fold) for name in names for fold in range(folds)])
+    return {name: found[i * folds : (i + 1) * folds] for i, name in enumerate(names)}
+
+
+def mean_and_deviation(scores: list[float]) -> tuple[float, float]:
+    mean = sum(scores) / len(scores)
+    return mean, (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5
+
+
 def cross_validate(spark: SparkSession, table: DataFrame, labels: list[str], folds: int, names) -> DataFrame:
     """Fit each named classifier on every fold's complement and score it on the fold."""
     folded = feat.stratified_folds(table, "job_category", folds, 42, key_columns=["row_key"]).checkpoint()
-    tried = [(name, k) for name in names for k in range(folds)]
-    found = dict(zip(tried, models.run_together([partial(fold_score, folded, k, labels, name) for name, k in tried])))
+    fits = models.fit_without(folded, len(labels), range(folds), names)
     rows = []
-    for name in names:
-        scores = [found[name, k] for k in range(folds)]
-        rows += [{"model": name, "fold": k + 1, "f1_weighted": score, "f1_std": None} for k, score in enumerate(scores)]
-        mean = sum(scores) / len(scores)
-        std = (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5
-        rows.append({"model": name, "fold": -1, "f1_weighted": mean, "f1_std": std})
+    for name, scores in fold_scores(folded, fits, labels, folds, names).items():
+        rows += [(name, k + 1, score, None) for k, score in enumerate(scores)]
+        rows.append((name, -1, *mean_and_deviation(scores)))
     return spark.createDataFrame(rows, "model string, fold int, f1_weighted double, f1_std double")
 
 
-def compare_classifiers(spark: SparkSession, folder: str, names=models.CLASSIFIERS) -> DataFrame:
+def compare_classifiers(spark: SparkSession, folder: str, names=models.CLASSIFIERS, folds: int = 5) -> DataFrame:
+    """Rank classifiers by test F1; the models of all training rows and of every fold are fitted together."""
     table, _, labels = vacancy_table(spark, folder)
     train, test = _split(table)
-    fits = models.fit_classifiers(train, test, labels, "job_category", names)
-    cv = {r["model"]: (r["f1_weighted"], r["f1_std"]) for r in
-          cross_validate(spark, train, labels, 5, names).where(F.col("fold") == -1).collect()}
-    rows = sorted(({"model": n, "train_accuracy": tr["accuracy"], "test_accuracy": te["accuracy"],
-                    "train_f1": tr["f1_weighted"], "test_f1": te["f1_weighted"],
-                    "cv_mean": cv[n][0], "cv_std": cv[n][1]} for n, (_, tr, te, _) in fits.items()),
-                  key=lambda r: (-r["test_f1"], r["model"]))
-    for i, r in enumerate(rows):
-        r["rank"] = i + 1
-    return spark.createDataFrame(rows, "model string, train_accuracy double, test_accuracy double, train_f1 double, "
-                                       "test_f1 double, cv_mean double, cv_std double, rank int").select(
-        "model", "rank", "train_accuracy", "test_accuracy", "train_f1", "test_f1", "cv_mean", "cv_std")
+    folded = feat.stratified_folds(train, "job_category", folds, 42, key_columns=["row_key"]).checkpoint()
+    fits = models.fit_without(folded, len(labels), [None, *range(folds)], names)
+    by_fold = fold_scores(folded, fits, labels, folds, names)
+    rows = []
+    for name in names:
+        seen, unseen = (models.class_scores(fits[name, None], part, labels, "job_category")[0] for part in (folded, test))
+        rows.append((name, seen["accuracy"], unseen["accuracy"], seen["f1_weighted"], unseen["f1_weighted"], *mean_and_deviation(by_fold[name])))
+    rows.sort(key=lambda row: (-row[4], row[0]))
+    return spark.createDataFrame(
+        [(name, rank, *scores) for rank, (name, *scores) in enumerate(rows, 1)],
+        "model string, rank int, train_accuracy double, test_accuracy double, train_f1 double, test_f1 double, cv_mean double, cv_std double",
+    )
 
 
 def skill_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,9 +349,43 @@ DEFAULT_GRIDS = {
 }
 
 
+def tune_forest(folded: DataFrame, labels: list[str], settings: list[dict], cv: int) -> list[float]:
+    """Mean weighted F1 of every forest setting.
+
+    The first trees of a forest are a smaller forest.  So for each fold and
+    each choice of the other parameters only the largest forest is grown, in
+    parts that end where a smaller one does.
+    """
+    other_of = lambda s: json.dumps({k: v for k, v in s.items() if k != "numTrees"}, sort_keys=True)
+    others = dict.fromkeys(map(other_of, settings))
+    parts = models.forest_parts([s["numTrees"] for s in settings])
+    sizes = [sum(parts[: i + 1]) for i in range(len(parts))]
+    grown = [(other, fold) for other in others for fold in range(cv)]
+    fits = models.run_together([
+        partial(models.fit_forest_part, folded.where(F.col("fold") != fold), trees, i, json.loads(other))
+        for other, fold in grown for i, trees in enumerate(parts)
+    ])
+
+    def score(number: int) -> dict:
+        other, fold = grown[number]
+        forest = models.JoinedForests(fits[number * len(parts) : (number + 1) * len(parts)])
+        unseen = folded.where(F.col("fold") == fold).select("job_category", "features")
+        votes = forest.votes(unseen).drop("features").checkpoint()
+        return {
+            (other, size, fold): models.prediction_scores(votes.withColumn("prediction", forest.prediction(i + 1)), labels, "job_category")[0]["f1_weighted"]
+            for i, size in enumerate(sizes)
+        }
+
+    found = {key: f1 for scores in models.run_together([partial(score, i) for i in range(len(grown))]) for key, f1 in scores.items()}
+    return [sum(found[other_of(s), s["numTrees"], fold] for fold in range(cv)) / cv for s in settings]
+
+
 def tune_classifier(spark: SparkSession, folder: str, model: str = "random_forest", grid: dict | None = None,
                     search: str = "grid", n_iter: int = 10, cv: int = 3, seed: int = 42) -> DataFrame:
-    """Grid or seeded random search by mean weighted F1 over stratified folds; refit the best on all training rows."""
+    """Grid or seeded random search by mean weighted F1 over stratified folds.
+
+    The best setting is fitted again on all training rows and stored.
+    """
     import itertools
     import random
 
@@ -351,12 +397,17 @@ def tune_classifier(spark: SparkSession, folder: str, model: str = "random_fores
     table, _, labels = vacancy_table(spark, folder)
     train, _ = _split(table)
     folded = feat.stratified_folds(train, "job_category", cv, seed, key_columns=["row_key"]).checkpoint()
-    scores = models.run_together([partial(fold_score, folded, k, labels, model, params) for params in settings for k in range(cv)])
-    results = [(json.dumps(params, sort_keys=True), sum(scores[i * cv : (i + 1) * cv]) / cv, params) for i, params in enumerate(settings)]
-    best = max(range(len(results)), key=lambda i: (results[i][1], -i))
-    models.classifier(model, train.count(), params=results[best][2]).fit(train)
+    if model == "random_forest" and "numTrees" in grid:
+        means = tune_forest(folded, labels, settings, cv)
+    else:
+        scores = models.run_together([partial(fold_score, folded, k, labels, model, params) for params in settings for k in range(cv)])
+        means = [sum(scores[i * cv : (i + 1) * cv]) / cv for i in range(len(settings))]
+    best = max(range(len(settings)), key=lambda i: (means[i], -i))
+    n = train.count()
+    refit = models.classifier(model, n, params=settings[best]).fit(models.compact(train, n))
+    refit.write().save(new_run_dir(spark, "tune_classifier") + "/best_model")
     return spark.createDataFrame(
-        [{"model": model, "params": p, "mean_f1": s, "is_best": i == best} for i, (p, s, _) in enumerate(results)],
+        [(model, json.dumps(params, sort_keys=True), means[i], i == best) for i, params in enumerate(settings)],
         "model string, params string, mean_f1 double, is_best boolean")
 
 
