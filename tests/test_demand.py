@@ -90,3 +90,13 @@ def test_plan_has_no_python_udf(spark, smoke_dir):
 
     plan = inputs.levels(spark, smoke_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_texts_are_matched_once_for_all_weekly_features(spark, smoke_dir):
+    from skillpulse.plans import demand as jobs
+    from skillpulse.plans import inputs
+
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    matched = plan(inputs.with_skills(spark, smoke_dir))
+    assert "regexp_replace" in matched and "EvalPython" not in matched
+    assert "regexp_replace" not in plan(jobs.demand_features(spark, smoke_dir))
