@@ -1,7 +1,9 @@
 """Jobs on tables stored as folders, scores for every vacancy, and the order of stored reports."""
 
-from skillpulse.operators import metrics, models
-from skillpulse.plans import demand, ingest
+import pytest
+
+from skillpulse.operators import features, metrics, models
+from skillpulse.plans import demand, graph, ingest
 from skillpulse.plans import models as model_jobs
 
 
@@ -38,3 +40,12 @@ def test_every_clean_vacancy_has_features(spark, smoke_dir):
     clean = demand.clean_vacancies(spark, smoke_dir)
     assert features.count() == clean.count()
     assert features.where("job_category IS NULL OR job_category = ''").count() > 0
+
+
+def test_weekly_folds_score_each_block_of_later_weeks(spark):
+    rows = [(2024, week, float(week + skill), float(week + skill) / 50) for week in range(1, 13) for skill in range(6)]
+    table = models.assemble(spark.createDataFrame(rows, "year int, week int, x double, label double"), ["x"]).cache()
+    found = model_jobs.weekly_folds(table, 3, ["ridge"])
+    assert [r["fold"] for r in found] == [1, 2, 3, -1]
+    scores = [r["r2"] for r in found]
+    assert scores[3] == pytest.approx(sum(scores[:3]) / 3) and min(scores) > 0.5
