@@ -42,6 +42,23 @@ def test_every_clean_vacancy_has_features(spark, smoke_dir):
     assert features.where("job_category IS NULL OR job_category = ''").count() > 0
 
 
+def plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_salary_models_learn_from_stored_vacancies(spark, smoke_dir, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def stop(rows, *args, **kwargs):
+        raise Fitted(plan(rows))
+
+    monkeypatch.setattr(features, "top_skill_vocabulary", stop)
+    with pytest.raises(Fitted) as found:
+        model_jobs.salary_regression(spark, smoke_dir)
+    assert "regexp_replace" not in str(found.value)
+
+
 def test_weekly_folds_score_each_block_of_later_weeks(spark):
     rows = [(2024, week, float(week + skill), float(week + skill) / 50) for week in range(1, 13) for skill in range(6)]
     table = models.assemble(spark.createDataFrame(rows, "year int, week int, x double, label double"), ["x"]).cache()
