@@ -46,6 +46,10 @@ def plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_graph_sizes_read_stored_skills(spark, smoke_dir):
+    assert "regexp_replace" not in plan(graph.graph_weights(spark, smoke_dir))
+
+
 def test_salary_models_learn_from_stored_vacancies(spark, smoke_dir, monkeypatch):
     class Fitted(Exception):
         pass
