@@ -65,3 +65,22 @@ def test_classify_title(spark):
     rules = [("ui", "Designer"), ("разработчик", "Developer"), ("ml", "ML Engineer"), ("recruiter", "HR Manager")]
     got = _one(spark, skills.classify_title("s", rules), ["Recruiter", "ML РАЗРАБОТЧИК", "Повар", None])
     assert got == ["Designer", "Developer", "Other", "Other"]
+
+
+def test_words_of_normalized_text_are_cut_at_every_other_character(spark):
+    kept = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+#.") | {chr(c) for c in range(0x410, 0x450)}
+    points = [*range(1, 0xD800), *range(0xE000, 0x10000), 0x1F600, 0x10FFFF]
+    found = _one(spark, text.normalize_text("s"), [f"x{chr(c)}x" for c in points])
+    assert found == [f"x{chr(c).lower() if chr(c) in kept else ' '}x" for c in points]
+    assert "[^" not in text.SEPARATORS  # Java tests a negated class several times slower
+
+
+def test_plain_terms_are_looked_up_at_once(spark):
+    terms = [*TERMS, *[(f"term{i}", f"skill{i % 7}") for i in range(50)], ("go", "golang"), ("go", "game of go")]
+    df = spark.createDataFrame([("go term3 термin xterm4 term11.",), ("Xgo, node.js",), ("no",), (None,)], "s string")
+    found = df.select(skills.match_skills("s", terms).alias("x"))
+    assert found.collect()[0]["x"] == ["game of go", "golang", "skill3", "skill4"]
+    assert found.collect()[1]["x"] == ["game of go", "golang", "javascript", "nodejs"]
+    assert found.collect()[3]["x"] == []
+    # Only terms with other characters than letters and digits have a regex of their own.
+    assert found._jdf.queryExecution().analyzed().toString().count("RLIKE") == 4
