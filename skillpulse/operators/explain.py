@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from ..sources.tables import spread
 
 
 def _read_node(node, tree: dict) -> int:
@@ -141,7 +142,8 @@ def tree_shapley(model, rows: DataFrame, feature_names: Sequence[str], key: str
                 phis.extend(phi.tolist())
             yield pd.DataFrame({key: keys, "feature": feats, "value": vals, "phi": phis})
 
-    arr = rows.select(F.col(key).cast("string").alias(key), vector_to_array(features).alias("__x"))
+    # Explaining a row takes far longer than moving it, and a table of few rows may stand in one part.
+    arr = spread(rows.select(F.col(key).cast("string").alias(key), vector_to_array(features).alias("__x")))
     return arr.mapInPandas(explain, f"{key} string, feature string, value double, phi double")
 
 

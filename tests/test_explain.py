@@ -33,3 +33,11 @@ def test_linear_shapley_adds_up(spark):
     mean_pred = model.transform(bg).agg(F.avg("prediction")).collect()[0][0]
     for r in model.transform(table).collect():
         assert sums[r["row_key"]] + mean_pred == pytest.approx(r["prediction"], abs=1e-6)
+
+
+def test_rows_of_one_part_are_explained_by_all_cores(spark):
+    rows = [(str(i), float(i % 5), float(i % 5 > 2)) for i in range(40)]
+    table = models.assemble(spark.createDataFrame(rows, "row_key string, a double, label double").coalesce(1), ["a"])
+    phis = explain.tree_shapley(GBTRegressor(maxIter=2, maxDepth=1, seed=1).fit(table), table, ["a"])
+    assert phis.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
+    assert phis.count() == 40
