@@ -39,6 +39,12 @@ def _ring(patterns: DataFrame, radius: int, n_bits: int) -> DataFrame:
     return ring.select("pattern", "other")
 
 
+def _in_ring(patterns: DataFrame, voters: DataFrame, radius: int, n_bits: int) -> DataFrame:
+    """The given patterns with every pattern of a voter that differs in exactly ``radius`` bits."""
+    # A ring has many times the rows that Spark expects of it, far too many to send through the driver.
+    return _ring(patterns, radius, n_bits).hint("merge").join(voters, "other")
+
+
 def _all_in_blocks(patterns: DataFrame, voters: DataFrame, n_voters: int) -> DataFrame:
     """The given patterns against every pattern of a voter, block by block."""
     n_blocks = -(-n_voters // BLOCK_PATTERNS)
@@ -65,7 +71,7 @@ def nearest_voters(rows: DataFrame, n_bits: int, k: int = NEIGHBOURS) -> DataFra
     while n_voters:
         # Once a ring has more patterns than there are, looking at those there are is less work.
         last = comb(n_bits, radius) > n_voters
-        candidates = _all_in_blocks(open_patterns, voters, n_voters) if last else _ring(open_patterns, radius, n_bits).join(voters, "other")
+        candidates = _all_in_blocks(open_patterns, voters, n_voters) if last else _in_ring(open_patterns, voters, radius, n_bits)
         distance = F.bit_count(F.col("pattern").bitwiseXOR(F.col("other")))
         found = candidates.select("pattern", distance.alias("distance"), "voters").where(F.col("distance") >= radius)
         # The nearest k + 1 voters stand in the nearest k + 1 patterns, taken by distance and smallest id.
