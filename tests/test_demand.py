@@ -50,6 +50,17 @@ def test_weekly_demand_groups_and_drops_undated(spark):
     assert "2024_W01" in cal and "2025_W01" not in cal
 
 
+def test_weekly_demand_adds_up_cities_before_the_shuffle(spark):
+    rows = [(dt.date(2024, 5, 6 + i % 7), None if i % 4 else 1000.0 * i, f"c{i % 3}" if i % 5 else None, f"e{i % 11}", "sql") for i in range(200)]
+    mentions = spark.createDataFrame(rows, "publish_date date, salary_numeric double, city string, employer string, skill string")
+    weekly = demand.weekly_demand(mentions)
+    found = weekly.collect()
+    assert [(r["vacancy_count"], r["avg_salary"], r["unique_cities"], r["unique_employers"], r["has_salary_ratio"]) for r in found] == [
+        (200, 98000.0, 3, 11, 0.25)]
+    # Sets of cities for every employer kept Spark from adding up rows by hash.
+    assert "ObjectHashAggregate" not in weekly._jdf.queryExecution().executedPlan().toString()
+
+
 def test_windows_step_over_gaps(spark):
     wk = _weekly(spark, [(f"2024_W{w:02d}", 2024, w, "a", c, None, 1, 1, 0.0) for w, c in [(1, 1), (2, 2), (5, 3), (9, 4)]])
     lag = {r["week"]: r for r in demand.demand_lags(wk).collect()}
