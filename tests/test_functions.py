@@ -84,3 +84,13 @@ def test_plain_terms_are_looked_up_at_once(spark):
     assert found.collect()[3]["x"] == []
     # Only terms with other characters than letters and digits have a regex of their own.
     assert found._jdf.queryExecution().analyzed().toString().count("RLIKE") == 4
+
+
+def test_only_words_of_the_dictionary_are_taken_from_a_text(spark):
+    terms = [("java", "java"), ("javascript", "js"), ("go", "golang"), ("c", "c"), ("питон", "python")]
+    texts = ["javascript", "java script", "xjava java1 питоны", "c++ go.c", "go go питон\njava", "ago"]
+    df = spark.createDataFrame([(s,) for s in texts], "s string")
+    found = df.select(skills.match_skills("s", terms).alias("x"))
+    assert [r["x"] for r in found.collect()] == [["js"], ["java"], [], ["c", "golang"], ["golang", "java", "python"], []]
+    # Comparing every word of a text with the whole dictionary took a third of the time of matching.
+    assert "array_intersect" not in found._jdf.queryExecution().analyzed().toString()
