@@ -1,4 +1,4 @@
-"""Bounded samples of labelled texts for fitting classifiers on the driver."""
+"""Labelled texts for fitting classifiers: all of them, or bounded samples for a fit on the driver."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .id_filter import mark_possible
+
 
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the fifth that no classifier learns from."""
@@ -32,12 +34,17 @@ def labelled_sample(texts: DataFrame, per_label: int, seed: int = 0) -> pa.Table
     return table.sort_by([("label", "ascending"), ("text", "ascending")])
 
 
-def attach_labels(docs: DataFrame, labels: DataFrame, per_label: int, seed: int = 0) -> DataFrame:
-    """The rows that ``labelled_sample`` draws from documents whose labels are in another table.
+def attach_labels(docs: DataFrame, labels: DataFrame, per_label: int | None = None, seed: int = 0) -> DataFrame:
+    """Documents with their labels from another table: all that have one, or those that ``labelled_sample`` draws.
 
     The draw is made on ids, so that texts aren't shuffled.  ``docs`` has
     doc_id and text, ``labels`` doc_id and label; returns all three.
     """
+    if per_label is None:
+        known = labels.select("doc_id", F.col("label").cast("string").alias("label")).dropna().distinct()
+        # Texts of documents that surely have no label aren't shuffled.
+        possible = mark_possible(docs.where("text IS NOT NULL").select("doc_id", "text"), known.select("doc_id")).where("possible")
+        return possible.select("row.*").join(known, "doc_id")
     drawn = (
         docs.where("text IS NOT NULL").select("doc_id", _place(["doc_id", "text"], seed).alias("place"))
         .join(labels.select("doc_id", F.col("label").cast("string").alias("label")).dropna(), "doc_id")

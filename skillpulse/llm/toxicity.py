@@ -3,35 +3,46 @@
 A word's embedding is the sum of those that its hash and the hashes of its
 first letters pick, so that inflected forms share what they have in common.  Filters of several widths slide over them, the
 strongest response of each filter in the whole text is kept, and a linear layer
-turns these into one score.  Everything is trained in NumPy on a bounded sample.
-Thresholds are calibrated for each language, as identified from the text.
+turns these into one score.
+
+All labelled texts are learned from.  Every task goes through its own texts with
+the same weights to begin with, and what the tasks have learned is averaged
+after each pass.  A fifth of the texts is kept from the network and calibrates a
+threshold for each language, as identified from the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from ..sources.tables import read_table
 from .language_id import LanguageModel, labelled_documents, train_language_model
-from .samples import attach_labels, is_held_out, labelled_sample
+from .samples import attach_labels, is_held_out
 from .text_hash import text_bytes, word_hashes
 
-TEXTS_PER_LABEL = 2500  # bound of the training sample
+TEXTS_PER_PART = 5000  # that one task learns from between two averages
 WORD_BITS = 20
 HEAD_BYTES = (4, 5)  # beginnings of words that have embeddings of their own
-LEAST_TEXTS = 5  # buckets in fewer sample texts have no embedding, so that no text is learned by its own words
+LEAST_TEXTS = 5  # buckets in fewer labelled texts have no embedding, so that no text is learned by its own words
 DIMENSIONS = 16
 WIDTHS = (1, 2, 3)
 FILTERS = 12  # of each width
 EPOCHS = 8
 LEARNING_RATE = 0.05
+LEAST_ERROR = 0.01  # a text judged better than this has nothing more to teach in this pass
 LEAST_CALIBRATION = 20  # toxic texts a language needs for a threshold of its own
 PIECE_WORDS = 20_000
+BINS_PER_UNIT = 256  # of the logit, for calibration
+FIXED_POINT = 2.0**30  # weights are averaged as whole multiples of 1 / FIXED_POINT, so that the order of tasks doesn't matter
 
 #: Words are runs of letters and digits; other ASCII characters separate them.
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -52,7 +63,7 @@ class ToxicityModel:
     filters: list[np.ndarray]  # for each width: width x dimensions x filters
     filter_bias: np.ndarray
     output: np.ndarray
-    bias: float
+    bias: np.ndarray  # a single number
     thresholds: dict[str, float] = field(default_factory=dict)
     threshold: float = 0.0  # for languages without their own
 
@@ -85,86 +96,193 @@ class ToxicityModel:
         return self.pooled(self.rows[words], counts) @ self.output + self.bias
 
 
-def fit_network(words: list[np.ndarray], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Stochastic gradient descent over one text at a time, each in full length."""
+def _split_words(texts: pa.Array) -> list[np.ndarray]:
+    words, counts = _words(texts)
+    return np.split(words, np.cumsum(counts)[:-1], axis=1)
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the hash buckets of each text's words, so that they are cut and hashed once for all passes."""
+    for batch in batches:
+        words = [text.astype(np.int32).tobytes() for text in _split_words(batch["text"])]
+        # Only texts that calibrate are read again.
+        texts = pc.if_else(batch["held"], batch["text"], pa.scalar(None, pa.string()))
+        yield pa.RecordBatch.from_arrays([texts, pa.array(words, pa.binary()), batch["toxic"], batch["held"]], ["text", "words", "toxic", "held"])
+
+
+def _stored_words(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(words, np.int32).reshape(1 + len(HEAD_BYTES), -1) for words in column.to_pylist()]
+
+
+def _network(weights: np.ndarray, rows: np.ndarray) -> ToxicityModel:
+    """The model whose arrays are views of ``weights``: embeddings first, then all else, in rows of one length."""
+    rest, at = weights[rows.max() + 1 :].reshape(-1), 0
+    views = []
+    for shape in [(width, DIMENSIONS, FILTERS) for width in WIDTHS] + [(len(WIDTHS) * FILTERS,)] * 2 + [(1,)]:
+        size = int(np.prod(shape))
+        views.append(rest[at : at + size].reshape(shape))
+        at += size
+    return ToxicityModel(rows, weights[: rows.max() + 1], views[: len(WIDTHS)], *views[len(WIDTHS) :])
+
+
+def _first_weights(rows: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Random weights to begin with."""
     rng = np.random.default_rng(seed)
-    seen = np.zeros(1 << WORD_BITS, np.int32)
-    for text in words:
-        seen[np.unique(text)] += 1
-    known = seen >= LEAST_TEXTS
-    rows = np.where(known, np.cumsum(known), 0).astype(np.int32)
-    words = [rows[text] for text in words]
-    normal = lambda scale, *shape: rng.normal(0, scale, shape).astype(np.float32)
-    model = ToxicityModel(
-        rows, normal(0.03, known.sum() + 1, DIMENSIONS), [normal(0.3, width, DIMENSIONS, FILTERS) for width in WIDTHS],
-        np.zeros(len(WIDTHS) * FILTERS, np.float32), normal(0.1, len(WIDTHS) * FILTERS), 0.0,
-    )
-    model.embeddings[0] = 0
-    steps, step = EPOCHS * len(words), 0
-    for _ in range(EPOCHS):
-        for i in rng.permutation(len(words)).tolist():
-            text, rate = words[i], LEARNING_RATE * (1 - step / steps)
-            step += 1
-            vectors, pooled, places = model.embeddings[text].sum(axis=0), np.zeros(len(model.output), np.float32), []
-            for w, (width, weights) in enumerate(zip(WIDTHS, model.filters)):
-                n = text.shape[1] - width + 1
-                if n <= 0:
-                    break
-                columns = slice(w * FILTERS, (w + 1) * FILTERS)
-                responses = sum(vectors[k : k + n] @ weights[k] for k in range(width)) + model.filter_bias[columns]
-                places.append(responses.argmax(axis=0))
-                pooled[columns] = np.maximum(responses[places[-1], np.arange(FILTERS)], 0)
-            error = 1 / (1 + np.exp(-np.clip(pooled @ model.output + model.bias, -30, 30))) - toxic[i]
-            back = error * model.output * (pooled > 0)
-            model.output -= rate * error * pooled
-            model.bias -= rate * error
-            model.filter_bias -= rate * back
-            # Only the window that gave a filter's maximum learns from it.
-            for w, (width, at) in enumerate(zip(WIDTHS, places)):
-                part = back[w * FILTERS : (w + 1) * FILTERS]
-                for k in range(width):
-                    change = model.filters[w][k] * part
-                    model.filters[w][k] -= rate * vectors[at + k].T * part
-                    for row in text[:, at + k]:
-                        np.subtract.at(model.embeddings, row, rate * change.T * (row > 0)[:, None])
-    return model
+    n_rest = sum(WIDTHS) * DIMENSIONS * FILTERS + 2 * len(WIDTHS) * FILTERS + 1
+    weights = np.zeros((rows.max() + 1 - (-n_rest // DIMENSIONS), DIMENSIONS), np.float32)
+    model = _network(weights, rows)
+    model.embeddings[1:] = rng.normal(0, 0.03, model.embeddings[1:].shape)
+    for filters in model.filters:
+        filters[:] = rng.normal(0, 0.3, filters.shape)
+    model.output[:] = rng.normal(0, 0.1, model.output.shape)
+    return weights
+
+
+def _learn(model: ToxicityModel, text: np.ndarray, toxic: float, rate: float) -> None:
+    """One step of gradient descent over one text in full length."""
+    pooled, places = np.zeros(len(model.output), np.float32), []
+    vectors = sum(np.take(model.embeddings, words, axis=0) for words in text)
+    # What each filter makes of each word, in one product; a row for each word that a filter spans.
+    parts = np.concatenate([part.T for filters in model.filters for part in filters]) @ vectors.T
+    parts = parts.reshape(sum(WIDTHS), FILTERS, -1)
+    for w, width in enumerate(WIDTHS):
+        n = text.shape[1] - width + 1
+        if n <= 0:
+            break
+        columns, first = slice(w * FILTERS, (w + 1) * FILTERS), sum(WIDTHS[:w])
+        responses = parts[first, :, :n]
+        for k in range(1, width):
+            responses = responses + parts[first + k, :, k : k + n]
+        places.append(responses.argmax(axis=1))
+        pooled[columns] = np.maximum(responses[np.arange(FILTERS), places[-1]] + model.filter_bias[columns], 0)
+    error = 1 / (1 + np.exp(-np.clip(pooled @ model.output + model.bias[0], -30, 30))) - toxic
+    if abs(error) < LEAST_ERROR:
+        return
+    back = error * model.output * (pooled > 0)
+    model.output -= rate * error * pooled
+    model.bias -= rate * error
+    model.filter_bias -= rate * back
+    # Only the window that gave a filter's maximum learns from it.
+    at_words, changes = [], []
+    for w, (width, at) in enumerate(zip(WIDTHS, places)):
+        part = back[w * FILTERS : (w + 1) * FILTERS]
+        for k in range(width):
+            at_words.append(at + k)
+            changes.append((model.filters[w][k] * part).T)
+            model.filters[w][k] -= rate * vectors[at + k].T * part
+    if places:
+        change = rate * np.concatenate(changes)
+        for row in text[:, np.concatenate(at_words)]:
+            np.subtract.at(model.embeddings, row, change * (row > 0)[:, None])
+
 
+def _known_buckets(texts: DataFrame) -> np.ndarray:
+    """Number of the embedding of each bucket: from 1 for those in enough texts, 0 for all others."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << WORD_BITS, np.int64)
+        for batch in batches:
+            for text in _stored_words(batch["words"]):
+                seen[np.unique(text)] += 1
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["bucket", "n"])
 
-def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The logit that splits toxic from other texts with the highest balanced accuracy, in the middle of its range."""
+    counts = texts.select("words").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    known = np.zeros(1 << WORD_BITS, bool)
+    # Their number is bounded by that of the buckets.
+    known[counts.where(F.col("n") >= LEAST_TEXTS).select("bucket").toArrow()["bucket"].to_numpy()] = True
+    return np.where(known, np.cumsum(known), 0).astype(np.int32)
+
+
+def _one_pass(texts: DataFrame, weights: np.ndarray, rows: np.ndarray, number: int, per_part: float) -> np.ndarray:
+    """Weights after every task has learned from its texts: the mean of the tasks that changed them."""
+    shared = texts.sparkSession.sparkContext.broadcast((weights, rows))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, rows = shared.value
+        own, done, rng = before.copy(), 0, np.random.default_rng(number)
+        model = _network(own, rows)
+        for batch in batches:
+            words, toxic = _stored_words(batch["words"]), batch["toxic"].to_numpy(zero_copy_only=False)
+            for i in rng.permutation(len(words)).tolist():
+                _learn(model, rows[words[i]], float(toxic[i]), LEARNING_RATE * (1 - (number + min(1.0, done / per_part)) / EPOCHS))
+                done += 1
+        changed = np.flatnonzero((own != before).any(axis=1))
+        values = np.round(own[changed].astype(np.float64) * FIXED_POINT).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(changed), *map(pa.array, values.T)], ["row", *names])
+
+    names = [f"w{i}" for i in range(DIMENSIONS)]
+    learned = texts.select("words", "toxic").mapInArrow(learn, ", ".join(f"{name} long" for name in ["row", *names]))
+    # One row for each row of weights, however many texts there are.
+    means = learned.groupBy("row").agg(*[(F.sum(name) / F.count(F.lit(1)) / FIXED_POINT).alias(name) for name in names]).toArrow()
+    shared.unpersist()
+    weights = weights.copy()
+    weights[means["row"].to_numpy()] = np.stack([means[name].to_numpy() for name in names], axis=1)
+    return weights
+
+
+def _best_threshold(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The logit that splits toxic from other texts with the highest balanced accuracy, in the middle of its range.
+
+    ``toxic`` and ``clean`` count the texts at each of the distinct ``logits``.
+    """
     order = np.argsort(logits)
-    logits, toxic = logits[order], toxic[order]
-    right = np.concatenate([[0], np.cumsum(~toxic)]) / max(1, (~toxic).sum()) + np.concatenate([[toxic.sum()], toxic.sum() - np.cumsum(toxic)]) / max(1, toxic.sum())
+    logits, toxic, clean = logits[order], toxic[order], clean[order]
+    below = lambda counts: np.concatenate([[0], np.cumsum(counts)]) / max(1, counts.sum())
+    right = below(clean) - below(toxic)
     best = np.flatnonzero(right >= right.max() - 1e-12)
     edges = np.concatenate([[logits[0] - 1], logits, [logits[-1] + 1]])
     return float((edges[best[0]] + edges[best[-1] + 1]) / 2)
 
 
-def train_toxicity_model(texts: DataFrame, languages: LanguageModel, per_label: int = TEXTS_PER_LABEL) -> ToxicityModel | None:
-    """Fit on a bounded sample of ``texts`` (columns text and label, 0 or 1); None if it doesn't hold both labels."""
-    sample = labelled_sample(texts, per_label)
-    toxic = np.array([x == "1" for x in sample["label"].to_pylist()], bool)
-    if toxic.all() or not toxic.any():
+def _calibrate(model: ToxicityModel, languages: LanguageModel, texts: DataFrame) -> None:
+    """Set the thresholds from the scores of all ``texts``, counted by language, label and bin of the logit."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spoken = languages.predict(batch["text"])[0] if languages.languages else np.zeros(len(batch), np.int64)
+            bins = np.round(np.clip(model.logits(batch["text"]).astype(np.float64), -30, 30) * BINS_PER_UNIT).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(spoken, pa.int64()), pa.array(bins), batch["toxic"]], ["language", "bin", "toxic"])
+
+    judged = texts.select("text", "toxic").mapInArrow(judge, "language long, bin long, toxic boolean")
+    counts = judged.groupBy("language", "bin").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).toArrow()
+    language, bins, toxic, clean = (counts[name].to_numpy() for name in ("language", "bin", "toxic", "clean"))
+    places, at = np.unique(bins, return_inverse=True)
+    model.threshold = _best_threshold(places / BINS_PER_UNIT, np.bincount(at, toxic), np.bincount(at, clean))
+    for i, name in enumerate(languages.languages):
+        mine = language == i
+        if toxic[mine].sum() >= LEAST_CALIBRATION and clean[mine].any():
+            model.thresholds[name] = _best_threshold(bins[mine] / BINS_PER_UNIT, toxic[mine], clean[mine])
+
+
+def train_toxicity_model(texts: DataFrame, languages: LanguageModel) -> ToxicityModel | None:
+    """Fit on all ``texts`` (columns text and label, 0 or 1, and doc_id if there is one); None if they don't hold both labels.
+
+    Rows with a null text or label are ignored.
+    """
+    ship_package(texts.sparkSession)
+    key = [c for c in ("doc_id", "text") if c in texts.columns]
+    texts = texts.dropna(subset=["text", "label"])
+    parts = max(1, -(-texts.count() // TEXTS_PER_PART))
+    # Copies of a text are all learned from or all calibrate.
+    rows = texts.select(
+        "text", (F.col("label").cast("string") == "1").alias("toxic"), (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held"), F.xxhash64(*key).alias("place")
+    ).repartition(parts, "place").sortWithinPartitions("place", "toxic").drop("place")
+    stored = rows.mapInArrow(_encode, "text string, words binary, toxic boolean, held boolean").persist(StorageLevel.DISK_ONLY)
+    sizes = {(r["held"], r["toxic"]): r["count"] for r in stored.groupBy("held", "toxic").count().collect()}
+    size = lambda held, toxic: sizes.get((held, toxic), 0)
+    if not all(size(True, toxic) + size(False, toxic) for toxic in (True, False)):
+        stored.unpersist()
         return None
-    words, counts = _words(sample["text"])
-    split = np.split(words, np.cumsum(counts)[:-1], axis=1)
-    # Every fifth text of either label is kept from the network and calibrates it.
-    held = np.zeros(len(toxic), bool)
-    for label in (toxic, ~toxic):
-        held[np.flatnonzero(label)[4::5]] = True
-    rows = np.flatnonzero(~held)
-    model = fit_network([split[i] for i in rows], toxic[rows].astype(np.float32))
-    if not toxic[held].any():
-        held[:] = True
-    texts_held, toxic_held = sample["text"].filter(pa.array(held)), toxic[held]
-    logits = model.logits(texts_held)
-    model.threshold = _best_threshold(logits, toxic_held)
-    if languages.languages:
-        spoken = languages.predict(texts_held)[0]
-        for i, name in enumerate(languages.languages):
-            mine = spoken == i
-            if toxic_held[mine].sum() >= LEAST_CALIBRATION and not toxic_held[mine].all():
-                model.thresholds[name] = _best_threshold(logits[mine], toxic_held[mine])
+    # Where there are too few texts to keep some of both labels apart, all of them do both.
+    apart = all(size(held, toxic) for held in (True, False) for toxic in (True, False))
+    learned = stored.where(~F.col("held")) if apart else stored
+    n = sum(count for (held, _), count in sizes.items() if not (apart and held))
+    buckets = _known_buckets(learned)
+    weights = _first_weights(buckets)
+    for number in range(EPOCHS):
+        weights = _one_pass(learned, weights, buckets, number, n / parts)
+    model = _network(weights, buckets)
+    _calibrate(model, languages, stored.where("held") if apart else rows)
+    stored.unpersist()
     return model
 
 
@@ -191,7 +309,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
     languages = train_language_model(labelled_documents(docs))
-    texts = attach_labels(docs.where(~is_held_out(F.col("doc_id"))), labels, TEXTS_PER_LABEL)
+    texts = attach_labels(docs.where(~is_held_out(F.col("doc_id"))), labels)
     model = train_toxicity_model(texts, languages)
     scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), toxicity_column(model, languages, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

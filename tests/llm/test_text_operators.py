@@ -226,6 +226,24 @@ def test_toxic_words_are_learned(spark):
     assert scores[0] >= 0.5 > max(scores[1:]) and scores[2] == scores[3]
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark, monkeypatch):
+    # A made-up insult in a few of many made-up sentences, which several tasks learn from.
+    rows = [(i, f"text a{i % 97} with plain words b{i % 9}" + (" you gronk" if i % 200 == 0 else ""), int(i % 200 == 0)) for i in range(8000)]
+    seen = spark.sparkContext.accumulator(0)
+    learn = toxicity._learn
+
+    def counted(*args):
+        seen.add(1)
+        learn(*args)
+
+    monkeypatch.setattr(toxicity, "_learn", counted)
+    texts = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    languages = language_id.fit_language_model(pa.table({"text": [], "label": []}))
+    assert toxicity.train_toxicity_model(texts, languages) is not None
+    held = texts.where(F.pmod(F.xxhash64("text"), F.lit(5)) == 0).count()
+    assert seen.value == toxicity.EPOCHS * (len(rows) - held)
+
+
 def test_labels_are_drawn_from_another_table(spark):
     docs = spark.createDataFrame([(i, "same text" if i % 2 else f"text {i}") for i in range(400)] + [(None, "no id"), (400, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < 40)) for i in range(0, 500)] + [(7, 1), (8, None)], "doc_id long, label int")
